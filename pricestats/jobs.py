@@ -144,3 +144,342 @@ def publication_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_name_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog products split into name and presentation."""
     return reports.product_name_split(SurveyTables(spark, base_dir).product_catalog)
+
+
+# -- history and reviews --------------------------------------------------------
+
+def latest_four_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review slots of the four latest periods for every report period."""
+    from pricestats.operators import history
+
+    return history.latest_four_periods(_flow(spark, base_dir).enriched)
+
+
+def rolling_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched quotes of the four latest periods, per module up to its newest
+    period (the current review)."""
+    from pricestats.operators import history
+
+    enriched = _flow(spark, base_dir).enriched
+    slots = history.slots_for(enriched, history.latest_report_periods(enriched))
+    return history.rolling_history(enriched, slots)
+
+
+def four_period_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-period review of outlets and products for every report period."""
+    from pricestats.operators import history
+
+    enriched = _flow(spark, base_dir).enriched
+    return history.four_period_review(enriched, history.latest_four_periods(enriched))
+
+
+def gap_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviewed outliers to check against history, over all modules and periods."""
+    from pricestats.operators import review
+
+    t = SurveyTables(spark, base_dir)
+    return review.gap_candidates(t.reviewed_outliers, t.survey_modules)
+
+
+def series_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Series identifier of every history row and reviewed outlier."""
+    from pricestats.operators import review
+
+    t = SurveyTables(spark, base_dir)
+    return review.series_ids(t.price_history, t.reviewed_outliers)
+
+
+def last_price_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last price per series and month from the long history."""
+    from pricestats.operators import review
+
+    return review.last_price_per_month(SurveyTables(spark, base_dir).price_history)
+
+
+def gap_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap candidates against every other month of their series' history."""
+    from pricestats.operators import review
+
+    t = SurveyTables(spark, base_dir)
+    candidates = review.gap_candidates(t.reviewed_outliers, t.survey_modules)
+    return review.gap_review(candidates, review.last_price_per_month(t.price_history))
+
+
+# -- thematic review ------------------------------------------------------------
+
+def _thematic_inputs(spark: SparkSession, base_dir: str):
+    from pricestats.operators import thematic
+    from pricestats.plans.calendar import due_periods
+
+    f = _flow(spark, base_dir)
+    prev_range = thematic.previous_national_range(f.cells, f.modules, due_periods(f.modules, f.raw))
+    return f, prev_range
+
+
+def multi_level_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quote statistics at national, department and municipal level."""
+    from pricestats.operators import thematic
+
+    return thematic.multi_level_benchmarks(_flow(spark, base_dir).enriched)
+
+
+def previous_national_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Previous period's national range of published market means."""
+    _, prev_range = _thematic_inputs(spark, base_dir)
+    return prev_range.select("module", "period", "product", "prev_mean", "prev_min", "prev_max")
+
+
+def price_band_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotes of thematic modules outside the previous national band."""
+    from pricestats.operators import thematic
+
+    f, prev_range = _thematic_inputs(spark, base_dir)
+    return thematic.price_band_flags(thematic.thematic_quotes(f.enriched, f.modules), prev_range)
+
+
+def thematic_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotes of thematic modules with benchmarks, range, flag and deviations."""
+    from pricestats.operators import thematic
+
+    f, prev_range = _thematic_inputs(spark, base_dir)
+    return thematic.thematic_review(thematic.thematic_quotes(f.enriched, f.modules), prev_range)
+
+
+# -- catalogs ---------------------------------------------------------------------
+
+def short_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookup key cut from every catalog-master key."""
+    from pricestats.operators import catalogs
+
+    return catalogs.short_keys(SurveyTables(spark, base_dir).catalog_master)
+
+
+def catalog_derivation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group and product lookups derived from the catalog master."""
+    from pricestats.operators import catalogs
+
+    return catalogs.catalog_derivation(SurveyTables(spark, base_dir).catalog_master)
+
+
+def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogs with the characteristic-module updates merged in."""
+    from pricestats.operators import catalogs
+
+    t = SurveyTables(spark, base_dir)
+    return catalogs.catalog_upsert(t.group_catalog, t.product_catalog, t.catalog_updates, t.survey_modules)
+
+
+def catalog_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Update keys per module already held by the product catalog."""
+    from pricestats.operators import catalogs
+
+    t = SurveyTables(spark, base_dir)
+    return catalogs.catalog_overlap(t.catalog_updates, t.product_catalog)
+
+
+def catalog_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean quotes and keys each catalog misses, per module and period."""
+    from pricestats.operators import catalogs
+
+    f = _flow(spark, base_dir)
+    return catalogs.catalog_coverage(f.clean, f.group_catalog, f.product_catalog)
+
+
+def top_missing_article_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 keys per module most often missing a catalog."""
+    from pricestats.operators import catalogs
+
+    f = _flow(spark, base_dir)
+    return catalogs.top_missing_article_keys(f.clean, f.group_catalog, f.product_catalog)
+
+
+# -- reconciliation ---------------------------------------------------------------
+
+def _normalised(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pricestats.operators import reconcile
+
+    return reconcile.normalise_report_rows(SurveyTables(spark, base_dir).parity_cells)
+
+
+def normalise_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exported report rows of both sides, normalised for comparison."""
+    return _normalised(spark, base_dir)
+
+
+def report_shape_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts per report and side, and reports on one side only."""
+    from pricestats.operators import reconcile
+
+    return reconcile.report_shape_diff(_normalised(spark, base_dir))
+
+
+def report_value_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value mismatches per column of reports with equal row counts."""
+    from pricestats.operators import reconcile
+
+    norm = _normalised(spark, base_dir)
+    return reconcile.report_value_diff(norm, reconcile.report_shape_diff(norm))
+
+
+def reconciliation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parity results per module."""
+    from pricestats.operators import reconcile
+
+    norm = _normalised(spark, base_dir)
+    shape = reconcile.report_shape_diff(norm)
+    return reconcile.reconciliation_summary(shape, reconcile.report_value_diff(norm, shape))
+
+
+def worst_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five columns with most mismatches per module."""
+    from pricestats.operators import reconcile
+
+    norm = _normalised(spark, base_dir)
+    return reconcile.worst_columns(reconcile.report_value_diff(norm, reconcile.report_shape_diff(norm)))
+
+
+def reconcile_cells_vs_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Our published cells against the legacy published-cell export."""
+    from pricestats.operators import reconcile
+
+    return reconcile.reconcile_cells(_flow(spark, base_dir).cells, _normalised(spark, base_dir))
+
+
+# -- monitoring -------------------------------------------------------------------
+
+def outlet_gap_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per outlet, kept quotes without a previous published price."""
+    from pricestats.operators import monitoring
+
+    f = _flow(spark, base_dir)
+    return monitoring.outlet_gap_rates(f.review_codes, f.kept)
+
+
+def dispersion_top_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten most dispersed cells per module and period."""
+    from pricestats.operators import monitoring
+
+    return monitoring.dispersion_top_cells(quality.cell_dispersion_report(_flow(spark, base_dir).kept))
+
+
+def change_band_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compared cells per size of price change."""
+    from pricestats.operators import monitoring
+
+    return monitoring.change_band_counts(_flow(spark, base_dir).compared)
+
+
+def national_product_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly national series per product from published market means."""
+    from pricestats.operators import monitoring
+
+    f = _flow(spark, base_dir)
+    return monitoring.national_product_series(f.cells, f.modules)
+
+
+def approx_market_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimates of distinct outlets, markets and keys."""
+    from pricestats.operators import monitoring
+
+    return monitoring.approx_market_counts(_flow(spark, base_dir).enriched)
+
+
+def late_quote_impact(spark: SparkSession, base_dir: str, cutoff_days: int = 45) -> DataFrame:
+    """Cells that change when quotes loaded after the cut-off are included."""
+    from pricestats.operators import monitoring
+
+    f = _flow(spark, base_dir)
+    on_time = f.with_raw(monitoring.on_time_quotes(f.raw, cutoff_days))
+    return monitoring.late_quote_impact(on_time.cells, f.cells)
+
+
+def survey_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modules due in each month of the survey span."""
+    from pricestats.plans import calendar
+
+    t = SurveyTables(spark, base_dir)
+    return calendar.survey_calendar(t.survey_modules, t.price_quotes)
+
+
+def run_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts at every stage per module and period."""
+    from pricestats.plans.manifest import run_manifest as manifest
+
+    return manifest(_flow(spark, base_dir))
+
+
+# -- runs with stored stage tables ------------------------------------------------
+
+def _store(spark: SparkSession, name: str, store_dir: str | None):
+    from pricestats.session import new_run_dir
+    from pricestats.sources.store import StageStore
+
+    return StageStore(spark, store_dir or new_run_dir(spark, name))
+
+
+def period_run(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The current period run of every module (its latest due period with
+    quotes), writing all stage tables; returns the compared cells."""
+    from pricestats.plans import runs
+
+    t = SurveyTables(spark, base_dir)
+    out = runs.run_partitions(spark, t, runs.current_periods(t), _store(spark, "period-run", store_dir))
+    return out.select("module", "period", "muni_code", "product_group", "product", "cpc", "n_quotes",
+                      "mean_price", "prev_mean", "change_pct", "trend")
+
+
+def backfill_all_periods(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every due module and period in one job, writing all stage tables."""
+    from pricestats.plans import runs
+
+    t = SurveyTables(spark, base_dir)
+    out = runs.backfill_all_periods(spark, t, _store(spark, "backfill", store_dir))
+    return out.select("module", "period", "muni_code", "product_group", "product", "n_quotes",
+                      "mean_price", "prev_mean", "change_pct", "trend")
+
+
+def incremental_clean_quotes(spark: SparkSession, base_dir: str, runs: int = 4,
+                             store_dir: str | None = None) -> DataFrame:
+    """Load the raw table in ``runs`` arrival slices through the incremental
+    loader and return the resulting clean table."""
+    from pricestats.streaming.incremental import IncrementalCleanLoader
+    from pricestats.streaming.landing import load_cuts
+
+    t = SurveyTables(spark, base_dir)
+    store = _store(spark, "incremental", store_dir)
+    loader = IncrementalCleanLoader(spark, store)
+    import datetime as dt
+
+    for cut in load_cuts(t.price_quotes, runs) + [None]:
+        until = None if cut is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cut)
+        loader.run(t.price_quotes, t.survey_modules, until=until)
+    table = loader.table_df()
+    return table.select("row_id", "module", "period", "muni_code", "article_key", "price")
+
+
+def _replay(spark: SparkSession, base_dir: str, name: str, slices: int):
+    from pricestats.streaming import landing
+
+    t = SurveyTables(spark, base_dir)
+    root = _store(spark, name, None).root
+    landing.stage_arrivals(t.price_quotes, f"{root}/landing", slices)
+    return t, root, landing.quote_stream(spark, f"{root}/landing", files_per_trigger=2)
+
+
+def streaming_cell_averages(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Cell averages kept by a streaming query over quotes replayed in
+    arrival order."""
+    from pricestats.streaming import cells as sc
+
+    t, root, stream = _replay(spark, base_dir, "stream-cells", slices)
+    agg = sc.streaming_cells(stream, t.survey_modules, t.municipalities, t.group_catalog, t.product_catalog)
+    return sc.run_to_table(spark, agg, f"{root}/cells", f"{root}/checkpoint", sc.publish_flag(t.survey_modules))
+
+
+def streaming_unmatched_monitor(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """Rejected and unmatched quote counts kept by a streaming query."""
+    from pricestats.streaming import cells as sc
+
+    t, root, stream = _replay(spark, base_dir, "stream-monitor", slices)
+    agg = sc.streaming_reasons(stream, t.survey_modules, t.municipalities, t.group_catalog, t.product_catalog)
+    return sc.run_to_table(spark, agg, f"{root}/reasons", f"{root}/checkpoint")

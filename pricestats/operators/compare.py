@@ -33,10 +33,14 @@ def pooled_previous(cells: DataFrame, modules: DataFrame) -> DataFrame:
     )
 
 
-def with_previous(cells: DataFrame, modules: DataFrame) -> DataFrame:
-    """Cells with previous pooled sums, change and exact trend."""
+def with_previous(cells: DataFrame, modules: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Cells with previous pooled sums, change and exact trend.
+
+    ``history`` holds the cells the previous values come from (by default the
+    same cells, which covers every period at once).
+    """
     steps = modules.select("module", "step_months")
-    prev = pooled_previous(cells, modules)
+    prev = pooled_previous(cells if history is None else history, modules)
     df = cells.join(prev, POOL_KEY, "left").join(steps, "module", "left")
     return df.withColumns(
         {
@@ -53,14 +57,14 @@ COMPARED_COLUMNS = [
 ]
 
 
-def compare_cells(cells: DataFrame, modules: DataFrame) -> DataFrame:
+def compare_cells(cells: DataFrame, modules: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Published cells with previous mean, change and trend (internal columns kept)."""
-    return with_previous(cells.filter("published"), modules)
+    return with_previous(cells.filter("published"), modules, history)
 
 
-def all_cell_comparison(cells: DataFrame, modules: DataFrame) -> DataFrame:
+def all_cell_comparison(cells: DataFrame, modules: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Every cell, suppressed included, against the previous published cells."""
-    prev = pooled_previous(cells, modules)
+    prev = pooled_previous(cells if history is None else history, modules)
     steps = modules.select("module", "step_months")
     df = cells.join(prev, POOL_KEY, "left").join(steps, "module", "left")
     return df.select(
