@@ -38,3 +38,11 @@ def shift_period(period: str | Column, months: str | Column | int) -> Column:
 def previous_period(period: str | Column, step_months: str | Column) -> Column:
     """The period one survey step earlier; an unknown step counts as 1."""
     return F.add_months(col_of(period), -F.coalesce(col_of(step_months), F.lit(1)))
+
+
+def add_months_to_date(d, months: int):
+    """A Python first-of-month date moved by ``months`` (for job parameters)."""
+    import datetime as dt
+
+    total = d.year * 12 + (d.month - 1) + months
+    return dt.date(total // 12, total % 12 + 1, 1)

@@ -483,3 +483,22 @@ def streaming_unmatched_monitor(spark: SparkSession, base_dir: str, slices: int
     t, root, stream = _replay(spark, base_dir, "stream-monitor", slices)
     agg = sc.streaming_reasons(stream, t.survey_modules, t.municipalities, t.group_catalog, t.product_catalog)
     return sc.run_to_table(spark, agg, f"{root}/reasons", f"{root}/checkpoint")
+
+
+def display_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Municipal price report of the newest surveyed period with publication
+    headers; the module is the first, by name, with reported rows then."""
+    from pricestats.operators import display
+
+    report = reports.municipal_price_report(_flow(spark, base_dir).reported)
+    from pricestats.functions.periods import add_months_to_date
+
+    pick = report.select("module", "period").distinct().orderBy(F.desc("period"), F.asc("module")).first()
+    if pick is None:
+        return report.drop("module", "period")
+    module, period = pick
+    step = (
+        SurveyTables(spark, base_dir).survey_modules.filter(F.col("module") == module).select("step_months").first()
+    )
+    prev = add_months_to_date(period, -((step[0] if step else None) or 1))
+    return display.display_projection(report, module, period, prev)
