@@ -45,6 +45,9 @@ def statement(name: str) -> str:
     parts = [f"{dep} AS (\n{_read(dep)[0]}\n)" for dep in order if dep != name]
     if not parts:
         return body
+    if body[:5].upper() == "WITH ":
+        # The statement's own WITH list continues the chain.
+        return "WITH " + ",\n".join(parts) + ",\n" + body[5:]
     return "WITH " + ",\n".join(parts) + "\n" + body
 
 
