@@ -109,8 +109,10 @@ def compare_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_cell_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cell compared with the previous published cells."""
-    f = _flow(spark, base_dir)
-    return compare.all_cell_comparison(f.cells, f.modules)
+    return _flow(spark, base_dir).with_previous.select(
+        "module", "period", "muni_code", "product_group", "product", "published", "n_quotes",
+        "mean_price", F.col("prev_n").alias("prev_n_quotes"), "prev_mean", "change_pct", "trend",
+    )
 
 
 # -- publication ----------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A published statistic is one (module, period, municipality, group, product).
@@ -30,26 +30,41 @@ def modal_cpc(kept: DataFrame, by: tuple[str, ...] = ("module", "period", "produ
 def cell_averages(kept: DataFrame, modules: DataFrame) -> DataFrame:
     """Per cell: count, exact sum, mean, range, modal CPC and published flag.
 
-    The average is a partial/final aggregation, so a market holding a large
-    share of quotes is combined map-side before the shuffle.
+    One chain, no branch that re-reads the quotes:
+
+    1. quotes are aggregated per cell and CPC (partial aggregation, so a
+       market holding a large share of quotes is combined before the shuffle);
+    2. the modal CPC of each product is found with windows over those
+       aggregated rows (at most markets x groups x codes per product and
+       period), partitioned by product;
+    3. the rows are re-aggregated per cell.  The window's hash partitioning on
+       (module, period, product) already clusters every cell, so this step
+       needs no further exchange.
     """
-    cells = kept.groupBy(*CELL_KEY, *GEO_COLUMNS).agg(
-        F.count("*").alias("n_quotes"),
-        F.sum("price").alias("price_sum"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    fine = kept.groupBy(*CELL_KEY, *GEO_COLUMNS, "cpc").agg(
+        F.count("*").alias("n"),
+        F.sum("price").alias("s"),
+        F.min("price").alias("lo"),
+        F.max("price").alias("hi"),
+    )
+    by_product = Window.partitionBy("module", "period", "product")
+    same_cpc = by_product.orderBy("cpc").rangeBetween(Window.currentRow, Window.currentRow)
+    fine = fine.withColumn("cpc_n", F.when(F.col("cpc").isNotNull(), F.sum("n").over(same_cpc)))
+    ranked = by_product.orderBy(F.desc_nulls_last("cpc_n"), F.asc_nulls_last("cpc"))
+    fine = fine.withColumn("modal_cpc", F.first("cpc").over(ranked))
+    cells = fine.groupBy(*CELL_KEY, *GEO_COLUMNS).agg(
+        F.sum("n").alias("n_quotes"),
+        F.sum("s").cast("decimal(28,4)").alias("price_sum"),
+        F.min("lo").alias("min_price"),
+        F.max("hi").alias("max_price"),
+        F.max("modal_cpc").alias("cpc"),
     )
-    cpc = modal_cpc(kept).drop("n_quotes")
     min_n = modules.select("module", "min_n")
-    return (
-        cells.join(cpc, ["module", "period", "product"], "left")
-        .join(min_n, "module", "left")
-        .select(
-            *CELL_COLUMNS[:8], "cpc", "n_quotes", "price_sum",
-            (F.col("price_sum").cast("double") / F.col("n_quotes")).alias("mean_price"),
-            "min_price", "max_price",
-            F.coalesce(F.col("n_quotes") >= F.col("min_n"), F.lit(False)).alias("published"),
-        )
+    return cells.join(min_n, "module", "left").select(
+        *CELL_COLUMNS[:8], "cpc", "n_quotes", "price_sum",
+        (F.col("price_sum").cast("double") / F.col("n_quotes")).alias("mean_price"),
+        "min_price", "max_price",
+        F.coalesce(F.col("n_quotes") >= F.col("min_n"), F.lit(False)).alias("published"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestats.functions import numbers as N
@@ -33,22 +33,69 @@ def pooled_previous(cells: DataFrame, modules: DataFrame) -> DataFrame:
     )
 
 
-def with_previous(cells: DataFrame, modules: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Cells with previous pooled sums, change and exact trend.
+def module_steps(modules: DataFrame) -> list[int]:
+    """The distinct survey steps of the module table (a handful of settings)."""
+    return sorted({(r[0] or 1) for r in modules.select("step_months").distinct().collect()})
+
 
-    ``history`` holds the cells the previous values come from (by default the
-    same cells, which covers every period at once).
+def with_previous(cells: DataFrame, modules: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Cells with the previous published values pooled over groups, the
+    current values pooled over groups, change and exact trend.
+
+    ``history`` holds cells of earlier periods that are not in ``cells`` (by
+    default none: ``cells`` covers every period at once).  Instead of a
+    self-join, a window over (module, municipality, product) ordered by month
+    number looks back exactly one module step with a range frame; a missing
+    period gives an empty frame, never the period before it.  Each window
+    partition holds one market-product series of cell rows, so its size is
+    bounded by the number of periods, whatever the skew of the quotes.
     """
-    steps = modules.select("module", "step_months")
-    prev = pooled_previous(cells if history is None else history, modules)
-    df = cells.join(prev, POOL_KEY, "left").join(steps, "module", "left")
-    return df.withColumns(
+    steps = module_steps(modules)
+    rows = cells.withColumn("_current", F.lit(True))
+    if history is not None:
+        extra = history.select(*cells.columns).withColumn("_current", F.lit(False))
+        rows = rows.unionByName(extra)
+    rows = rows.join(modules.select("module", "step_months"), "module", "left").withColumns(
+        {
+            "_step": F.coalesce(F.col("step_months"), F.lit(1)),
+            "_month": F.year("period") * 12 + F.month("period"),
+            "_pub_sum": F.when(F.col("published"), F.col("price_sum")),
+            "_pub_n": F.when(F.col("published"), F.col("n_quotes")),
+        }
+    )
+    series = Window.partitionBy("module", "muni_code", "product").orderBy("_month")
+    same = series.rangeBetween(Window.currentRow, Window.currentRow)
+    prev_sum, prev_n = F.lit(None), F.lit(None)
+    for k in reversed(steps):
+        back = series.rangeBetween(-k, -k)
+        prev_sum = F.when(F.col("_step") == k, F.sum("_pub_sum").over(back)).otherwise(prev_sum)
+        prev_n = F.when(F.col("_step") == k, F.sum("_pub_n").over(back)).otherwise(prev_n)
+    out = rows.withColumns(
+        {
+            "prev_sum": prev_sum,
+            "prev_n": prev_n,
+            "pool_sum": F.sum("price_sum").over(same),
+            "pool_n": F.sum("n_quotes").over(same),
+        }
+    ).filter("_current")
+    return out.withColumns(
         {
             "prev_period": previous_period("period", "step_months"),
             "prev_mean": F.col("prev_sum").cast("double") / F.col("prev_n"),
             "trend": N.exact_trend("price_sum", "n_quotes", "prev_sum", "prev_n"),
         }
-    ).withColumn("change_pct", N.pct_change("mean_price", "prev_mean"))
+    ).withColumn("change_pct", N.pct_change("mean_price", "prev_mean")).drop(
+        "_current", "_step", "_month", "_pub_sum", "_pub_n"
+    )
+
+
+def market_products(with_prev: DataFrame) -> DataFrame:
+    """One row per (module, period, muni_code, product): all kept quotes pooled
+    over groups (``cell_sum``, ``n_cell``) and the previous published pool."""
+    return with_prev.groupBy(*POOL_KEY).agg(
+        F.max("pool_sum").alias("cell_sum"), F.max("pool_n").alias("n_cell"),
+        F.max("prev_sum").alias("prev_sum"), F.max("prev_n").alias("prev_n"),
+    )
 
 
 COMPARED_COLUMNS = [
@@ -59,22 +106,14 @@ COMPARED_COLUMNS = [
 
 def compare_cells(cells: DataFrame, modules: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Published cells with previous mean, change and trend (internal columns kept)."""
-    return with_previous(cells.filter("published"), modules, history)
+    return with_previous(cells, modules, history).filter("published")
 
 
 def all_cell_comparison(cells: DataFrame, modules: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Every cell, suppressed included, against the previous published cells."""
-    prev = pooled_previous(cells if history is None else history, modules)
-    steps = modules.select("module", "step_months")
-    df = cells.join(prev, POOL_KEY, "left").join(steps, "module", "left")
-    return df.select(
-        "module", "period", "muni_code", "product_group", "product", "published", "n_quotes",
-        "mean_price", F.col("prev_n").alias("prev_n_quotes"),
-        (F.col("prev_sum").cast("double") / F.col("prev_n")).alias("prev_mean"),
-        N.exact_trend("price_sum", "n_quotes", "prev_sum", "prev_n").alias("trend"),
-    ).withColumn("change_pct", N.pct_change("mean_price", "prev_mean")).select(
+    return with_previous(cells, modules, history).select(
         "module", "period", "muni_code", "product_group", "product", "published", "n_quotes",
-        "mean_price", "prev_n_quotes", "prev_mean", "change_pct", "trend",
+        "mean_price", F.col("prev_n").alias("prev_n_quotes"), "prev_mean", "change_pct", "trend",
     )
 
 

@@ -125,17 +125,18 @@ def review_code(num, den, prev_sum) -> F.Column:
     ).cast("int")
 
 
-def outlier_review_codes(kept: DataFrame, previous_pooled: DataFrame) -> DataFrame:
+def outlier_review_codes(kept: DataFrame, market_products: DataFrame) -> DataFrame:
     """Each kept quote with its cell mean, previous published mean and review code.
 
-    ``previous_pooled`` holds published cells pooled over groups, already
-    shifted to the period they are compared with: (module, period, muni_code,
-    product, prev_sum, prev_n).
+    ``market_products`` has one row per (module, period, muni_code, product)
+    with the pooled sums of the current quotes (``cell_sum``, ``n_cell``) and
+    of the previous published cells (``prev_sum``, ``prev_n``).  The codes are
+    decided once per market and product and joined to the quotes; adaptive
+    execution broadcasts that table when it is small and splits a hot key
+    otherwise.
     """
-    stats = quote_cell_stats(kept)
-    cells = stats.join(previous_pooled, QUOTE_CELL, "left")
     num, den = N.change_terms("cell_sum", "n_cell", "prev_sum", "prev_n")
-    cells = cells.select(
+    cells = market_products.select(
         *QUOTE_CELL,
         (F.col("cell_sum").cast("double") / F.col("n_cell")).alias("cell_mean"),
         (F.col("prev_sum").cast("double") / F.col("prev_n")).alias("prev_mean"),

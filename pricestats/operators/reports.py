@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestats.functions import numbers as N
@@ -32,14 +32,13 @@ def market_label(muni_name, dept_name) -> F.Column:
 def reported_cells(compared: DataFrame, modules: DataFrame, municipalities=None) -> DataFrame:
     """Compared cells of reported groups, with market label and coverage.
 
-    Coverage (markets per product within its group) is an aggregate joined
-    back, combined map-side, rather than a window over the cells.
+    Coverage (markets per product within its group) is a window count over
+    published cells; a window partition is one product's markets in one
+    period, bounded by the number of municipalities.
     """
     df = compared.join(report_groups(modules), ["module", "product_group"], "left_semi")
-    coverage = df.groupBy("module", "period", "product_group", "product").agg(
-        F.count("*").alias("coverage")
-    )
-    return df.join(coverage, ["module", "period", "product_group", "product"], "left").withColumns(
+    markets = Window.partitionBy("module", "period", "product_group", "product")
+    return df.withColumn("coverage", F.count("*").over(markets)).withColumns(
         {
             "market": market_label("muni_name", "dept_name"),
             "dept_code": F.coalesce(F.col("dept_code"), F.substring("muni_code", 1, 2)),

@@ -98,17 +98,18 @@ class SurveyFlow:
         return aggregate.cell_averages(self.kept, self.modules)
 
     @cached_property
-    def previous_pooled(self) -> DataFrame:
-        return compare.pooled_previous(self.cells, self.modules)
+    def with_previous(self) -> DataFrame:
+        """All cells with previous and pooled values (see compare.with_previous)."""
+        return compare.with_previous(self.cells, self.modules)
 
     @cached_property
     def compared(self) -> DataFrame:
         """Published cells with previous mean, change and trend (all columns)."""
-        return compare.compare_cells(self.cells, self.modules)
+        return self.with_previous.filter("published")
 
     @cached_property
     def review_codes(self) -> DataFrame:
-        return quality.outlier_review_codes(self.kept, self.previous_pooled)
+        return quality.outlier_review_codes(self.kept, compare.market_products(self.with_previous))
 
     @cached_property
     def reported(self) -> DataFrame:
