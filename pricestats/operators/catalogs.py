@@ -3,10 +3,11 @@ measure how well the catalogs cover the quotes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestats.functions.text import upper_trim, utrim
+from pricestats.operators import ranking
 
 
 def short_key(long_key: str | Column) -> Column:
@@ -124,8 +125,9 @@ def catalog_coverage(clean: DataFrame, groups: DataFrame, products: DataFrame) -
 def top_missing_article_keys(clean: DataFrame, groups: DataFrame, products: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` keys per module most often missing a catalog (a top-k report).
 
-    Missing quotes are aggregated per (module, key) first; the ranking window
-    then runs over one row per key, not over quotes.
+    Missing quotes are aggregated per (module, key) first; the ranking then
+    runs over one row per key, in two phases so a large module is not ranked
+    by one task.
     """
     flagged = _catalog_flags(clean, groups, products).filter(
         F.col("article_key").isNotNull() & (F.col("no_group") | F.col("no_product"))
@@ -133,7 +135,7 @@ def top_missing_article_keys(clean: DataFrame, groups: DataFrame, products: Data
     per_key = flagged.groupBy("module", "article_key").agg(
         F.count("*").alias("n_quotes"), F.countDistinct("period").alias("n_periods")
     )
-    w = Window.partitionBy("module").orderBy(F.desc("n_quotes"), F.asc("article_key"))
-    return per_key.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top).select(
-        "module", F.col("rank").cast("int").alias("rank"), "article_key", "n_quotes", "n_periods"
+    ranked = ranking.top_k_per_group(
+        per_key, ["module"], [F.desc("n_quotes"), F.asc("article_key")], top, spread=["article_key"]
     )
+    return ranked.select("module", "rank", "article_key", "n_quotes", "n_periods")

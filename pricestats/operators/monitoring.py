@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestats.functions.numbers import pct_change
 from pricestats.operators.aggregate import CELL_KEY
+from pricestats.operators import ranking
 from pricestats.operators.compare import change_band
 
 
@@ -22,16 +23,17 @@ def outlet_gap_rates(review_codes: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def dispersion_top_cells(report: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` most dispersed cells per module and period (a top-k report)."""
-    w = Window.partitionBy("module", "period").orderBy(
-        F.desc("cv"), *[F.asc_nulls_last(c) for c in ("muni_code", "product_group", "product", "cpc")]
-    )
-    return (
-        report.filter(F.col("cv").isNotNull())
-        .withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= top)
-        .select("module", "period", "rank", "muni_code", "product_group", "product", "cpc", "n_quotes", "cv")
+    """The ``top`` most dispersed cells per module and period (a top-k report).
+
+    Ranked in two phases (see :func:`ranking.top_k_per_group`), so a module and
+    period holding most cells is still ranked by many tasks.
+    """
+    order = [F.desc("cv"), *[F.asc_nulls_last(c) for c in ("muni_code", "product_group", "product", "cpc")]]
+    ranked = ranking.top_k_per_group(
+        report.filter(F.col("cv").isNotNull()), ["module", "period"], order, top,
+        spread=["muni_code", "product"],
     )
+    return ranked.select("module", "period", "rank", "muni_code", "product_group", "product", "cpc", "n_quotes", "cv")
 
 
 def change_band_counts(compared: DataFrame) -> DataFrame:
