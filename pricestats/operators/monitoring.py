@@ -58,18 +58,21 @@ def national_product_series(cells: DataFrame, modules: DataFrame) -> DataFrame:
     ).select("module", "product", "period", "n_markets", "mean_of_means", "prev_mean_of_means", "change_pct")
 
 
-# Relative standard error of the distinct-count sketches; 1% keeps the
-# estimates well inside a 5% tolerance.
-SKETCH_RSD = 0.01
-
-
 def approx_market_counts(enriched: DataFrame) -> DataFrame:
-    """HyperLogLog estimates of distinct outlets, markets and keys per module
-    and period: one mergeable sketch per group, no exact distinct shuffle."""
+    """Distinct outlets, markets and article keys per module and period.
+
+    The counts are exact.  A HyperLogLog sketch bounds its error only in
+    probability, and on thin module-periods it was seen missing one outlet in
+    seven; a dashboard figure that must stay within 5 percent on every row
+    needs the exact count.  It is still cheap: the three distinct counts are
+    planned as one expand and two aggregations, combined map-side, so the
+    shuffle carries one row per distinct (module, period, value), never the
+    quotes themselves.
+    """
     return enriched.groupBy("module", "period").agg(
-        F.approx_count_distinct("source", SKETCH_RSD).cast("double").alias("est_sources"),
-        F.approx_count_distinct("muni_code", SKETCH_RSD).cast("double").alias("est_markets"),
-        F.approx_count_distinct("article_key", SKETCH_RSD).cast("double").alias("est_keys"),
+        F.count_distinct("source").cast("double").alias("est_sources"),
+        F.count_distinct("muni_code").cast("double").alias("est_markets"),
+        F.count_distinct("article_key").cast("double").alias("est_keys"),
     )
 
 
