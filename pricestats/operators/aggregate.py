@@ -52,12 +52,14 @@ def cell_averages(kept: DataFrame, modules: DataFrame) -> DataFrame:
     fine = fine.withColumn("cpc_n", F.when(F.col("cpc").isNotNull(), F.sum("n").over(same_cpc)))
     ranked = by_product.orderBy(F.desc_nulls_last("cpc_n"), F.asc_nulls_last("cpc"))
     fine = fine.withColumn("modal_cpc", F.first("cpc").over(ranked))
-    cells = fine.groupBy(*CELL_KEY, *GEO_COLUMNS).agg(
+    # The modal CPC is one value per product, so it joins the grouping key
+    # rather than being aggregated: every buffer stays fixed-width and the
+    # step runs as a hash aggregate.
+    cells = fine.groupBy(*CELL_KEY, *GEO_COLUMNS, F.col("modal_cpc").alias("cpc")).agg(
         F.sum("n").alias("n_quotes"),
         F.sum("s").cast("decimal(28,4)").alias("price_sum"),
         F.min("lo").alias("min_price"),
         F.max("hi").alias("max_price"),
-        F.max("modal_cpc").alias("cpc"),
     )
     min_n = modules.select("module", "min_n")
     return cells.join(min_n, "module", "left").select(

@@ -45,19 +45,27 @@ def mark_duplicates(enriched: DataFrame) -> DataFrame:
     )
 
 
+# Columns of an enriched quote that are not fixed by its duplicate key.
+PER_ROW_COLUMNS = ["row_id", "loaded_at"]
+
+
 def kept_quotes(enriched: DataFrame) -> DataFrame:
     """One quote per duplicate key: the row with the smallest row id.
 
-    A single aggregation (``min_by`` keeps the whole first row) instead of a
-    window, so the work per key is combined before the shuffle.
+    Every other column of an enriched quote except ``row_id`` and
+    ``loaded_at`` is computed from the duplicate key (geography from the
+    municipality, pack fields and article key from the key parts and module,
+    group and product from the article key), so grouping by all of them forms
+    the same groups as the key alone.  One hash aggregate then keeps the first
+    row: ``min(row_id)`` and the ``loaded_at`` of that row are fixed-width
+    buffers, combined map-side, so a key repeated on a large share of the rows
+    is reduced before the shuffle and the quotes are read once.
     """
-    others = [c for c in enriched.columns if c not in DUPLICATE_KEY]
-    first = F.min_by(F.struct(*others), F.col("row_id"))
-    return (
-        enriched.groupBy(*DUPLICATE_KEY).agg(first.alias("k"))
-        .select(*[F.col(c) for c in DUPLICATE_KEY], *[F.col(f"k.{c}") for c in others])
-        .select(*enriched.columns)
-    )
+    carried = [c for c in enriched.columns if c not in PER_ROW_COLUMNS]
+    aggs = [F.min("row_id").alias("row_id")]
+    if "loaded_at" in enriched.columns:
+        aggs.append(F.min_by("loaded_at", "row_id").alias("loaded_at"))
+    return enriched.groupBy(*carried).agg(*aggs).select(*enriched.columns)
 
 
 def cv_expr(price="price"):
