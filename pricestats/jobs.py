@@ -240,11 +240,20 @@ def price_band_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def thematic_review(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quotes of thematic modules with benchmarks, range, flag and deviations."""
+    """Quotes of thematic modules with benchmarks, range, flag and deviations.
+
+    The enriched quotes of the thematic modules are materialised once; the
+    benchmarks, the cells behind the previous national range and the output
+    rows are all computed from them, so the raw quotes are read once.
+    """
     from pricestats.operators import thematic
+    from pricestats.plans.calendar import due_periods
 
-    f, prev_range = _thematic_inputs(spark, base_dir)
-    return thematic.thematic_review(thematic.thematic_quotes(f.enriched, f.modules), prev_range)
+    f = _flow(spark, base_dir)
+    quotes = thematic.materialise(thematic.thematic_quotes(f.enriched, f.modules))
+    cells = aggregate.cell_averages(quality.kept_quotes(quotes), f.modules)
+    prev_range = thematic.previous_national_range(cells, f.modules, due_periods(f.modules, f.raw))
+    return thematic.thematic_review(quotes, prev_range)
 
 
 # -- catalogs ---------------------------------------------------------------------
