@@ -248,9 +248,10 @@ def thematic_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from pricestats.operators import thematic
     from pricestats.plans.calendar import due_periods
+    from pricestats.session import materialise
 
     f = _flow(spark, base_dir)
-    quotes = thematic.materialise(thematic.thematic_quotes(f.enriched, f.modules))
+    quotes = materialise(thematic.thematic_quotes(f.enriched, f.modules))
     cells = aggregate.cell_averages(quality.kept_quotes(quotes), f.modules)
     prev_range = thematic.previous_national_range(cells, f.modules, due_periods(f.modules, f.raw))
     return thematic.thematic_review(quotes, prev_range)

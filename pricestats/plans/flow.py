@@ -59,6 +59,13 @@ class SurveyFlow:
         return SurveyFlow(raw_quotes, self.modules, self.municipalities,
                           self.group_catalog, self.product_catalog)
 
+    def with_stage(self, name: str, df: DataFrame) -> "SurveyFlow":
+        """The same flow with stage ``name`` replaced by ``df`` (for example a
+        materialised copy); later stages are then built from ``df``."""
+        flow = self.with_raw(self.raw)
+        flow.__dict__[name] = df
+        return flow
+
     @cached_property
     def tagged(self) -> DataFrame:
         return clean.tag_raw_quotes(self.raw, self.modules)

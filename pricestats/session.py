@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the survey flow relies on.  Adaptive execution re-plans joins with
 # runtime sizes (small aggregates become broadcasts, hot keys are split) and
@@ -61,3 +61,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder and read back.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then read the stored rows instead of each recomputing the survey
+    flow from the raw quotes, and a lost executor re-reads stored data rather
+    than recomputing the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
