@@ -59,11 +59,13 @@ class SurveyFlow:
         return SurveyFlow(raw_quotes, self.modules, self.municipalities,
                           self.group_catalog, self.product_catalog)
 
-    def with_stage(self, name: str, df: DataFrame) -> "SurveyFlow":
+    def with_stage(self, name: str, df: DataFrame, **more: DataFrame) -> "SurveyFlow":
         """The same flow with stage ``name`` replaced by ``df`` (for example a
-        materialised copy); later stages are then built from ``df``."""
+        materialised copy), and likewise for each stage in ``more``; later
+        stages are then built from them."""
         flow = self.with_raw(self.raw)
         flow.__dict__[name] = df
+        flow.__dict__.update(more)
         return flow
 
     @cached_property
