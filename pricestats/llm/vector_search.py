@@ -70,8 +70,8 @@ def nearest(
     queries: DataFrame,
     k: int = 10,
     shard: int = 16_384,
-    block: int = 2_048,
-    trees: int = 12,
+    block: int = 1_024,
+    trees: int = 64,
     share: float = 0.5,
     seed: int = 11,
 ) -> DataFrame:
