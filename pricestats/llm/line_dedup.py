@@ -123,30 +123,59 @@ def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
     return lines.where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
 
 
-def line_links(lines: DataFrame, edits: int = 2) -> DataFrame:
-    """``a, b``: every pair of different lines (by ``id``) within ``edits`` edits, once."""
-    first = lambda rows: rows.groupBy("id").agg(F.min(F.struct("line")).alias("first")).select("id", F.col("first.line").alias("line"))
-    wide = first(lines).select("id", F.encode("line", "UTF-32").alias("line"))
+def letters(line: Column) -> Column:
+    """One bit for each kind of character (by its code modulo 63) that a line has an odd number of.
+
+    An inserted or deleted character changes one bit, a replaced one two.
+    """
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), (F.ascii(c) % 63).cast("int"))
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
+
+
+def line_links(lines: DataFrame, edits: int = 2, crowd: int = 50) -> DataFrame:
+    """``a, b``: every pair of different lines (by ``id``) within ``edits`` edits, once.
+
+    A bucket with more than ``crowd`` lines, as many variants of one line make,
+    gives no candidate pairs; its lines are compared inside a join.
+    """
+    texts = stored(lines.groupBy("id").agg(F.min(F.struct("line")).alias("first")).select("id", F.col("first.line").alias("line")), "line-texts")
+    wide = texts.select("id", F.encode("line", "UTF-32").alias("line"))
     wide = wide.withColumn("length", (F.octet_length("line") / WIDTH).cast("int"))
 
     def keys(of, name: str) -> DataFrame:
         made = wide.select(F.col("id").alias(name), of(F.col("line"), F.col("length"), edits).alias("keys"))
         return made.select(name, F.explode_outer("keys").alias("key")).where("key IS NOT NULL")
 
-    pairs = keys(index_keys, "a").join(keys(probe_keys, "b"), "key").where("a <> b")
-    pairs = checkpointed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    index, probes = keys(index_keys, "a"), keys(probe_keys, "b")
+    crowded = index.groupBy("key").count().where(F.col("count") > crowd).select("key")
+    pairs = index.join(crowded, "key", "left_anti").join(probes, "key").where("a <> b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(None).cast("long").alias("key"))
+    members = index.union(probes).join(crowded, "key", "left_semi").select("a", F.lit(None).cast("long"), "key")
+    matches = checkpointed(pairs.union(members).distinct())
+
+    asked = matches.select(F.explode(F.array("a", "b")).alias("id")).where("id IS NOT NULL").distinct()
     # At most SLOTS numbers are sent out, and spare most lines without a candidate a shuffle.
     slot = lambda: F.pmod(F.col("id"), F.lit(SLOTS)).cast("int")
     slots = F.broadcast(asked.select(slot().alias("slot")).distinct())
-    found = first(lines.join(slots, slot() == F.col("slot"), "left_semi")).join(asked, "id")
-    both = pairs.join(found.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(
-        found.select(F.col("id").alias("b"), F.col("line").alias("y")), "b"
-    )
-    return both.where(within_edits_of(F.col("x"), F.col("y"), edits)).select("a", "b")
+    found = texts.join(slots, slot() == F.col("slot"), "left_semi").join(asked, "id")
+    found = checkpointed(found.select("id", F.struct("line", letters(F.col("line")).alias("letters"), F.length("line").alias("length")).alias("of")))
+
+    def near(x: Column, y: Column) -> Column:
+        # The lengths and letters rule out most pairs at little cost.
+        gap = F.abs(x["length"] - y["length"])
+        alike = (gap <= edits) & (F.bit_count(x["letters"].bitwiseXOR(y["letters"])) <= 2 * edits - gap)
+        return F.when(alike, within_edits_of(x["line"], y["line"], edits)).otherwise(False)
+
+    of = lambda rows, a, x: rows.join(found.select(F.col("id").alias(a), F.col("of").alias(x)), a)
+    links = of(of(matches.where("key IS NULL"), "a", "x"), "b", "y").where(near(F.col("x"), F.col("y"))).select("a", "b")
+    # In a crowded bucket only links leave the join.
+    members = checkpointed(of(matches.where("key IS NOT NULL").select("a", "key"), "a", "x"))
+    others = members.select(F.col("key").alias("same"), F.col("a").alias("b"), F.col("x").alias("y"))
+    close = members.join(others, (F.col("key") == F.col("same")) & (F.col("a") < F.col("b")) & near(F.col("x"), F.col("y")))
+    return links.union(close.select("a", "b")).distinct()
 
 
-def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
+def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, crowd: int = 50) -> DataFrame:
     """One row for every line of ``docs`` (``doc_id``, ``text``) that is long enough.
 
     Returns ``doc_id, text_id, line_no, class_doc_id, class_line_no, n_links,
@@ -161,7 +190,7 @@ def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -
     gives an empty result, and other columns are ignored.
     """
     lines = lines_of(docs, min_chars)
-    links = checkpointed(line_links(lines, edits))
+    links = checkpointed(line_links(lines, edits, crowd))
     places = stored(lines.select("id", "doc_id", "line_no", "text_id"), "lines")
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "line_no", "text_id")).alias("own"))
     groups = components(links).withColumnRenamed("node", "id")

@@ -254,7 +254,8 @@ def edits_between(a, b):
     return row[-1]
 
 
-def test_near_duplicate_lines(spark):
+@pytest.mark.parametrize("crowd", [50, 1])
+def test_near_duplicate_lines(spark, crowd):
     rng = random.Random(8)
     lines = ["".join(rng.choice("ab é") for _ in range(rng.randint(6, 14))) for _ in range(60)]
     for line in lines[:45]:
@@ -268,7 +269,7 @@ def test_near_duplicate_lines(spark):
     where = {(i, n): x for i, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if len(x) >= 6}
     want = groups([(a, b) for a in where for b in where if a < b and edits_between(where[a], where[b]) <= 2], where)
     links = {x: sum(edits_between(x, y) <= 2 for y in set(where.values()) - {x}) for x in set(where.values())}
-    rows = line_dedup.near_duplicate_lines(docs, min_chars=6).collect()
+    rows = line_dedup.near_duplicate_lines(docs, min_chars=6, crowd=crowd).collect()
     assert {(r.doc_id, r.line_no): ((r.class_doc_id, r.class_line_no), r.n_links) for r in rows} == {k: (c, links[where[k]]) for k, c in want.items()}
     left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, min_chars=6).collect()}
     for i, text in enumerate(texts):
