@@ -132,7 +132,7 @@ def letters(line: Column) -> Column:
     return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
 
 
-def line_links(lines: DataFrame, edits: int = 2, crowd: int = 50) -> DataFrame:
+def line_links(lines: DataFrame, edits: int = 2, crowd: int = 20) -> DataFrame:
     """``a, b``: every pair of different lines (by ``id``) within ``edits`` edits, once.
 
     A bucket with more than ``crowd`` lines, as many variants of one line make,
@@ -150,7 +150,8 @@ def line_links(lines: DataFrame, edits: int = 2, crowd: int = 50) -> DataFrame:
     crowded = index.groupBy("key").count().where(F.col("count") > crowd).select("key")
     pairs = index.join(crowded, "key", "left_anti").join(probes, "key").where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(None).cast("long").alias("key"))
-    members = index.union(probes).join(crowded, "key", "left_semi").select("a", F.lit(None).cast("long"), "key")
+    # A line's probes include its own segments.
+    members = probes.join(crowded, "key", "left_semi").select("b", F.lit(None).cast("long"), "key")
     matches = checkpointed(pairs.union(members).distinct())
 
     asked = matches.select(F.explode(F.array("a", "b")).alias("id")).where("id IS NOT NULL").distinct()
@@ -175,7 +176,7 @@ def line_links(lines: DataFrame, edits: int = 2, crowd: int = 50) -> DataFrame:
     return links.union(close.select("a", "b")).distinct()
 
 
-def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, crowd: int = 50) -> DataFrame:
+def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, crowd: int = 20) -> DataFrame:
     """One row for every line of ``docs`` (``doc_id``, ``text``) that is long enough.
 
     Returns ``doc_id, text_id, line_no, class_doc_id, class_line_no, n_links,

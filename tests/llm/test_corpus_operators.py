@@ -254,7 +254,7 @@ def edits_between(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("crowd", [50, 1])
+@pytest.mark.parametrize("crowd", [20, 1])
 def test_near_duplicate_lines(spark, crowd):
     rng = random.Random(8)
     lines = ["".join(rng.choice("ab é") for _ in range(rng.randint(6, 14))) for _ in range(60)]
