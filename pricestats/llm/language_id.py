@@ -41,19 +41,24 @@ def grams_of(word: str, n: int) -> list[str]:
 
 @dataclass
 class Model:
-    """Log frequencies by language: ``tables[0]`` of words, ``tables[n]`` of n-grams."""
+    """Log frequencies by language, one row of ``logs`` for each known word or n-gram.
+
+    ``tables[0]`` has the rows of words, ``tables[n]`` those of n-grams.
+    """
 
     languages: list[str]
-    tables: dict[int, dict[str, np.ndarray]]
+    tables: dict[int, dict[str, int]]
+    logs: np.ndarray
 
     def word_scores(self, word: str) -> np.ndarray:
-        found = self.tables[0].get(word)
-        if found is not None:
-            return found
+        row = self.tables[0].get(word)
+        if row is not None:
+            return self.logs[row]
         for n in GRAMS:
-            known = [g for g in map(self.tables[n].get, grams_of(word, n)) if g is not None]
+            table = self.tables[n]
+            known = [table[g] for g in grams_of(word, n) if g in table]
             if known:
-                return np.mean(known, axis=0)
+                return self.logs[known].sum(axis=0) / len(known)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -71,7 +76,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(rows, (pa.string(), pa.int32(), pa.string(), pa.int64()))], ["lang", "kind", "gram", "n"])
 
 
-def train(docs: DataFrame, sample_docs: int = 8000, table_size: int = 30_000) -> Model:
+def train(docs: DataFrame, sample_docs: int = 4000, table_size: int = 30_000) -> Model:
     """A model from ``text`` and ``lang`` of at most about ``sample_docs`` rows.
 
     The rows are drawn by a hash of the text.  ``table_size`` bounds the words
@@ -83,21 +88,20 @@ def train(docs: DataFrame, sample_docs: int = 8000, table_size: int = 30_000) ->
     counts = drawn.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(_counted, "lang string, kind int, gram string, n long")
     grams = counts.groupBy("kind", "gram").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
     grams = checkpointed(grams.where("total > 1"))
-    rows = []
-    for kind in (0, *GRAMS):
-        rows += grams.where(F.col("kind") == kind).orderBy(F.desc("total"), "gram").limit(table_size).collect()
-    languages = sorted({x.lang for r in rows for x in r.by})
-    at = {lang: i for i, lang in enumerate(languages)}
-    tables: dict[int, dict[str, np.ndarray]] = {}
+    languages = [r.lang for r in grams.select(F.explode("by.lang").alias("lang")).distinct().orderBy("lang").collect()]
+    by = F.map_from_entries("by")
+    counts_by_language = F.array(*[F.coalesce(F.try_element_at(by, F.lit(lang)), F.lit(0)) for lang in languages]) if languages else F.array()
+    tables: dict[int, dict[str, int]] = {}
+    logs, size = [np.zeros((0, len(languages)), np.float32)], 0
     for kind in (0, *GRAMS):
-        own = [r for r in rows if r.kind == kind]
-        counted = np.full((len(own), len(languages)), 0.5)
-        for i, r in enumerate(own):
-            for x in r.by:
-                counted[i, at[x.lang]] += x.n
-        logs = np.log(counted / counted.sum(axis=0)).astype(np.float32) if own else counted
-        tables[kind] = dict(zip([r.gram for r in own], logs))
-    return Model(languages, tables)
+        own = grams.where(F.col("kind") == kind).orderBy(F.desc("total"), "gram").limit(table_size)
+        own = own.select("gram", counts_by_language.cast("array<double>").alias("n")).toArrow()
+        tables[kind] = {gram: size + i for i, gram in enumerate(own["gram"].to_pylist())}
+        if len(own):
+            n = own["n"].combine_chunks().flatten().to_numpy().reshape(len(own), -1) + 0.5
+            logs.append(np.log(n / n.sum(axis=0)).astype(np.float32))
+        size += len(own)
+    return Model(languages, tables, np.concatenate(logs))
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
