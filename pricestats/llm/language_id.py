@@ -86,6 +86,7 @@ def train(docs: DataFrame, sample_docs: int = 4000, table_size: int = 30_000) ->
     share = min(1.0, sample_docs / max(1, labelled.count()))
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     counts = drawn.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(_counted, "lang string, kind int, gram string, n long")
+    counts = counts.groupBy("kind", "gram", "lang").agg(F.sum("n").alias("n"))
     grams = counts.groupBy("kind", "gram").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
     grams = checkpointed(grams.where("total > 1"))
     languages = [r.lang for r in grams.select(F.explode("by.lang").alias("lang")).distinct().orderBy("lang").collect()]
