@@ -24,9 +24,21 @@ def utrim(c: str | Column) -> Column:
     return F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE))
 
 
+# Characters such as 'ß' whose upper case is longer than one character, and private
+# characters that stand in for them while a text is upper-cased.
+GROWING = "".join(c for c in map(chr, range(0x20000)) if len(c.upper()) > 1)
+STAND_INS = "".join(chr(0xF0000 + i) for i in range(len(GROWING)))
+
+
+def upper_one_to_one(c: Column) -> Column:
+    """Upper case that keeps every character one character, so 'ß' stays."""
+    shielded = F.translate(F.upper(F.translate(c, GROWING, STAND_INS)), STAND_INS, GROWING)
+    return F.when(c.rlike(r"[^\x00-\x7F]"), shielded).otherwise(F.upper(c))
+
+
 def upper_trim(c: str | Column) -> Column:
     """Trimmed and upper-cased text, the normal form of catalog key parts."""
-    return F.upper(utrim(c))
+    return upper_one_to_one(utrim(c))
 
 
 def pad_code(c: str | Column, width: int = 5) -> Column:
@@ -77,8 +89,8 @@ def last_comma_split(c: str | Column) -> tuple[Column, Column]:
     """
     c = col_of(c)
     has_comma = F.instr(c, ",") > 0
-    name = F.regexp_extract(c, r"^(.*),", 1)
-    presentation = F.regexp_extract(c, r",([^,]*)$", 1)
+    name = F.regexp_extract(c, r"(?s)^(.*),", 1)
+    presentation = F.regexp_extract(c, r",([^,]*)\z", 1)
     return (
         F.when(has_comma, utrim(name)).otherwise(utrim(c)),
         F.when(has_comma, utrim(presentation)),

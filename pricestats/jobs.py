@@ -157,12 +157,18 @@ def latest_four_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.latest_four_periods(_flow(spark, base_dir).enriched)
 
 
-def rolling_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched quotes of the four latest periods, per module up to its newest
-    period (the current review)."""
+def rolling_history(
+    spark: SparkSession, base_dir: str, module: str | None = None, report_period: dt.date | None = None
+) -> DataFrame:
+    """Enriched quotes of the four latest periods up to ``report_period``, by
+    default each module's newest; of all modules or of one."""
     from pricestats.operators import history
 
     enriched = _flow(spark, base_dir).enriched
+    if module is not None:
+        enriched = enriched.filter(F.col("module") == module)
+    if report_period is not None:
+        enriched = enriched.filter(F.col("period") <= F.lit(report_period))
     slots = history.slots_for(enriched, history.latest_report_periods(enriched))
     return history.rolling_history(enriched, slots)
 
@@ -497,20 +503,24 @@ def streaming_unmatched_monitor(spark: SparkSession, base_dir: str, slices: int
     return sc.run_to_table(spark, agg, f"{root}/reasons", f"{root}/checkpoint")
 
 
-def display_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Municipal price report of the newest surveyed period with publication
-    headers; the module is the first, by name, with reported rows then."""
+def display_projection(
+    spark: SparkSession, base_dir: str, module: str | None = None, period: dt.date | None = None
+) -> DataFrame:
+    """Municipal price report with publication headers.
+
+    For one module and period the columns carry them.  By default all modules
+    and periods are returned, whose headers differ, in columns beside the values.
+    """
     from pricestats.operators import display
 
     report = reports.municipal_price_report(_flow(spark, base_dir).reported)
+    modules = SurveyTables(spark, base_dir).survey_modules
+    if module is None or period is None:
+        for name, value in (("module", module), ("period", period)):
+            if value is not None:
+                report = report.filter(F.col(name) == F.lit(value))
+        return display.with_headers(report, modules)
     from pricestats.functions.periods import add_months_to_date
 
-    pick = report.select("module", "period").distinct().orderBy(F.desc("period"), F.asc("module")).first()
-    if pick is None:
-        return report.drop("module", "period")
-    module, period = pick
-    step = (
-        SurveyTables(spark, base_dir).survey_modules.filter(F.col("module") == module).select("step_months").first()
-    )
-    prev = add_months_to_date(period, -((step[0] if step else None) or 1))
-    return display.display_projection(report, module, period, prev)
+    step = modules.filter(F.col("module") == module).select("step_months").first()
+    return display.display_projection(report, module, period, add_months_to_date(period, -((step[0] if step else None) or 1)))

@@ -63,3 +63,24 @@ def display_projection(report: DataFrame, module: str, period: dt.date, prev_per
     rows = report.filter((F.col("module") == module) & (F.col("period") == F.lit(period)))
     rows = rows.drop("module", "period")
     return rows.withColumnsRenamed({c: labels[c] for c in rows.columns if c in labels})
+
+
+def with_headers(report: DataFrame, modules: DataFrame) -> DataFrame:
+    """Every report row with the headers of its module and period.
+
+    Columns with one header for all modules are renamed; ``product``,
+    ``mean_price`` and ``prev_mean`` keep their names and get a column with
+    their header each.
+    """
+    from pricestats.functions.periods import period_label, previous_period
+
+    product = F.lit("Producto")
+    for module, header in PRODUCT_HEADERS.items():
+        product = F.when(F.col("module") == module, header).otherwise(product)
+    steps = modules.select("module", F.col("step_months").alias("_step"))
+    headed = report.join(steps, "module", "left").withColumns({
+        "product_header": product,
+        "mean_price_header": F.concat(F.lit("Precio promedio "), period_label("period")),
+        "prev_mean_header": F.concat(F.lit("Precio promedio "), period_label(previous_period("period", "_step"))),
+    })
+    return headed.drop("_step").withColumnsRenamed({c: label for c, label in COLUMN_LABELS.items() if c in report.columns})

@@ -69,9 +69,10 @@ def kept_quotes(enriched: DataFrame) -> DataFrame:
 
 
 def cv_expr(price="price"):
-    """Coefficient of variation in percent; null below two values."""
+    """Coefficient of variation in percent; null below two values, 0 if all are equal."""
     p = F.col(price).cast("double")
-    return F.when(F.count(p) >= 2, F.stddev_samp(p) / F.avg(p) * 100.0)
+    spread = F.when(F.min(p) == F.max(p), F.lit(0.0)).otherwise(F.stddev_samp(p) / F.avg(p) * 100.0)
+    return F.when(F.count(p) >= 2, spread)
 
 
 def quote_cell_stats(kept: DataFrame) -> DataFrame:

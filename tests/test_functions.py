@@ -110,3 +110,13 @@ def test_exact_trend_does_not_depend_on_float_rounding(spark):
     assert got == ["Estable", "Positiva", "Negativa", "n.d."]
     pct = [r[0] for r in df.select(numbers.exact_pct_change("sc", "nc", "sp", "np")).collect()]
     assert pct[0] == 0.0 and abs(pct[1] - 25.0) < 1e-12 and pct[3] is None
+
+
+def test_edge_values_of_text_and_spread(spark):
+    from pricestats.functions.text import last_comma_split, upper_trim
+    from pricestats.operators.quality import cv_expr
+
+    name, presentation = last_comma_split("p")
+    row = spark.createDataFrame([("line\nbreak, 1,5 kg\n", " straße é ")], "p string, t string").select(name, presentation, upper_trim("t")).first()
+    assert tuple(row) == ("line\nbreak, 1", "5 kg", "STRAßE É")
+    assert spark.createDataFrame([(87.70,)] * 29, "price double").agg(cv_expr()).first()[0] == 0.0

@@ -70,13 +70,20 @@ def test_sketch_counts_within_five_percent(spark, smallest_dir, odd_dir):
                 assert abs(r[e] - r[x]) <= 0.05 * r[x], (r, e)
 
 
-def test_display_projection_relabels_one_report_slice(spark, smallest_dir):
-    shown = jobs.display_projection(spark, smallest_dir)
+def test_display_projection_keeps_every_module_and_period(spark, smallest_dir):
     report = jobs.municipal_price_report(spark, smallest_dir)
-    newest = report.agg(F.max("period")).first()[0]
-    module = report.filter(F.col("period") == newest).agg(F.min("module")).first()[0]
-    expected = report.filter((F.col("module") == module) & (F.col("period") == newest))
-    assert shown.count() == expected.count()
-    assert any(c.startswith("Precio promedio ") for c in shown.columns)
-    assert "module" not in shown.columns and "period" not in shown.columns
-    assert len(shown.columns) == len(expected.columns) - 2
+    shown = jobs.display_projection(spark, smallest_dir)
+    slices = lambda df: {(r.module, r.period): r["count"] for r in df.groupBy("module", "period").count().collect()}
+    assert slices(shown) == slices(report) and "Municipio" in shown.columns
+    (module, period), n = max(slices(report).items())
+    one = jobs.display_projection(spark, smallest_dir, module, period)
+    header = shown.filter((F.col("module") == module) & (F.col("period") == F.lit(period))).first().mean_price_header
+    assert one.count() == n and header in one.columns and "module" not in one.columns
+
+
+def test_rolling_history_up_to_a_period(spark, smallest_dir):
+    quotes = jobs.enrich_quotes(spark, smallest_dir).select("module", "period").distinct().collect()
+    module = max({r.module for r in quotes}, key=lambda m: sum(r.module == m for r in quotes))
+    periods = sorted(r.period for r in quotes if r.module == module)
+    rows = jobs.rolling_history(spark, smallest_dir, module, periods[-2]).select("module", "period").distinct().collect()
+    assert sorted(map(tuple, rows)) == [(module, p) for p in periods[:-1][-4:]]
