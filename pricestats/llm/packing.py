@@ -30,7 +30,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(tokenizer)
-        known = PieceCache(lambda words: [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch(words, add_special_tokens=False)])
+        known = PieceCache(lambda words: [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast(words, add_special_tokens=False)])
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

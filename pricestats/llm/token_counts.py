@@ -59,14 +59,14 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 102
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     common = frequent_parts(docs, sample_docs, table_size)
     encoder = load_tokenizer(tokenizer)
-    lengths = np.array([len(e.ids) for e in encoder.encode_batch([" " + p for p in common], add_special_tokens=False)], np.uint16)
+    lengths = np.array([len(e.ids) for e in encoder.encode_batch_fast([" " + p for p in common], add_special_tokens=False)], np.uint16)
     sent = docs.sparkSession.sparkContext.broadcast((common, lengths.tobytes()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(tokenizer)
 
         def lengths_of(words: list[str]) -> list[int]:
-            return [len(e.ids) for e in encoder.encode_batch([" " + w for w in words], add_special_tokens=False)]
+            return [len(e.ids) for e in encoder.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
 
         words, sizes = sent.value
         known = PieceCache(lengths_of, dict(zip(words, np.frombuffer(sizes, np.uint16).tolist())))
