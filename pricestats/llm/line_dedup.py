@@ -37,15 +37,13 @@ def part(line: Column, start: Column, end: Column) -> Column:
     return F.substring(line, WIDTH * start + 1, WIDTH * (end - start))
 
 
-def index_keys(line: Column, length: Column, edits: int) -> Column:
-    """The hashed segments of a line."""
-    bounds = [segment_start(length, i, edits) for i in range(edits + 2)]
-    return F.array(*[F.xxhash64(length, F.lit(i), part(line, bounds[i], bounds[i + 1])) for i in range(edits + 1)])
+def segment_keys(line: Column, length: Column, edits: int) -> tuple[list[Column], list[Column]]:
+    """The hashed segments of a line, and its hashed substrings that may be a segment of a line as long or shorter.
 
-
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """The hashed substrings of a line that may be a segment of a line as long or shorter; nulls for others."""
-    keys = []
+    The substrings leave out the line's own segments, and are null where they
+    would not fit into the line.
+    """
+    own, others = [], []
     for less in range(edits + 1):
         other = length - less
         for i in range(edits + 1):
@@ -54,8 +52,23 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
             low, high = max(-i, less - (edits - i)), min(i, less + (edits - i))
             for shift in range(low, high + 1):
                 fits = (start + shift >= 0) & (end + shift <= length)
-                keys.append(F.when(fits, F.xxhash64(other, F.lit(i), part(line, start + shift, end + shift))))
-    return F.array(*keys)
+                key = F.when(fits, F.xxhash64(other, F.lit(i), part(line, start + shift, end + shift)))
+                (others if less or shift else own).append(key)
+    return own, others
+
+
+def keyed_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """``id, own, others``: the keys of every different line, stored once.
+
+    Keys of equal lines are merged as numbers before the shuffle, which the
+    texts never enter.
+    """
+    wide = lines.select("id", F.encode("line", "UTF-32").alias("line")).withColumn("length", (F.octet_length("line") / WIDTH).cast("int"))
+    own, others = segment_keys(F.col("line"), F.col("length"), edits)
+    names = [f"k{i}" for i in range(len(own) + len(others))]
+    hashed = wide.select("id", *[key.alias(name) for key, name in zip(own + others, names)])
+    merged = hashed.groupBy("id").agg(*[F.min(name).alias(name) for name in names])
+    return stored(merged.select("id", F.array(*names[: len(own)]).alias("own"), F.array(*names[len(own) :]).alias("others")), "line-keys")
 
 
 def without_common_start(pair: Column) -> Column:
@@ -138,15 +151,9 @@ def line_links(lines: DataFrame, edits: int = 2, crowd: int = 20) -> DataFrame:
     A bucket with more than ``crowd`` lines, as many variants of one line make,
     gives no candidate pairs; its lines are compared inside a join.
     """
-    texts = stored(lines.groupBy("id").agg(F.min(F.struct("line")).alias("first")).select("id", F.col("first.line").alias("line")), "line-texts")
-    wide = texts.select("id", F.encode("line", "UTF-32").alias("line"))
-    wide = wide.withColumn("length", (F.octet_length("line") / WIDTH).cast("int"))
-
-    def keys(of, name: str) -> DataFrame:
-        made = wide.select(F.col("id").alias(name), of(F.col("line"), F.col("length"), edits).alias("keys"))
-        return made.select(name, F.explode_outer("keys").alias("key")).where("key IS NOT NULL")
-
-    index, probes = keys(index_keys, "a"), keys(probe_keys, "b")
+    keyed = keyed_lines(lines, edits)
+    index = keyed.select(F.col("id").alias("a"), F.explode("own").alias("key"))
+    probes = keyed.select(F.col("id").alias("b"), F.explode(F.concat("own", "others")).alias("key")).where("key IS NOT NULL")
     crowded = index.groupBy("key").count().where(F.col("count") > crowd).select("key")
     pairs = index.join(crowded, "key", "left_anti").join(probes, "key").where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(None).cast("long").alias("key"))
@@ -158,7 +165,8 @@ def line_links(lines: DataFrame, edits: int = 2, crowd: int = 20) -> DataFrame:
     # At most SLOTS numbers are sent out, and spare most lines without a candidate a shuffle.
     slot = lambda: F.pmod(F.col("id"), F.lit(SLOTS)).cast("int")
     slots = F.broadcast(asked.select(slot().alias("slot")).distinct())
-    found = texts.join(slots, slot() == F.col("slot"), "left_semi").join(asked, "id")
+    texts = lines.join(slots, slot() == F.col("slot"), "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+    found = texts.join(asked, "id")
     found = checkpointed(found.select("id", F.struct("line", letters(F.col("line")).alias("letters"), F.length("line").alias("length")).alias("of")))
 
     def near(x: Column, y: Column) -> Column:
