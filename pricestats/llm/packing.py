@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricestats.llm.vocabulary import PieceCache, load_tokenizer
+from pricestats.llm.vocabulary import word_ids
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -29,8 +29,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) ->
     """The pieces of every document's token ids, with ``end_id`` after the last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_tokenizer(tokenizer)
-        known = PieceCache(lambda words: [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast(words, add_special_tokens=False)])
+        known = word_ids(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
+
+import numpy as np
 
 
 def load_tokenizer(path: str):
@@ -19,23 +22,38 @@ class PieceCache:
 
     ``first`` is a first tier of frequent pieces that always stays.  Other
     pieces are kept beside it until they hold ``room`` characters (ten more
-    for each piece), and are then dropped together.
+    for each piece).  They then become the older half: a piece found there
+    moves to the new half, and the rest goes when that is full in turn.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence], first: dict | None = None, room: int = 10_000_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence], first: dict | None = None, room: int = 6_000_000):
         self.encode, self.first, self.room = encode, first or {}, room
-        self.known, self.used = dict(self.first), 0
+        self.known, self.older, self.used = dict(self.first), {}, 0
 
     def of(self, pieces: list[str]) -> Iterable:
         """The result of every piece, in order."""
-        missing = list(set(pieces).difference(self.known))
+        missing = set(pieces).difference(self.known)
         if missing:
             size = sum(map(len, missing)) + 10 * len(missing)
             if self.used and self.used + size > self.room:
-                self.known, self.used = dict(self.first), 0
-                missing = list(set(pieces).difference(self.known))
+                self.known, self.older, self.used = dict(self.first), self.known, 0
+                missing = set(pieces).difference(self.known)
+                size = sum(map(len, missing)) + 10 * len(missing)
             self.used += size
-            for at in range(0, len(missing), 4096):
-                part = missing[at : at + 4096]
+            again = missing.intersection(self.older)
+            self.known.update((piece, self.older[piece]) for piece in again)
+            new = list(missing.difference(again))
+            for at in range(0, len(new), 4096):
+                part = new[at : at + 4096]
                 self.known.update(zip(part, self.encode(part)))
         return map(self.known.__getitem__, pieces)
+
+
+@lru_cache(maxsize=2)
+def word_ids(path: str) -> PieceCache:
+    """The token ids of words as little-endian 32-bit numbers, by the tokenizer of a JSON file.
+
+    A Python worker keeps what it knows for its later tasks.
+    """
+    encoder = load_tokenizer(path)
+    return PieceCache(lambda words: [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast(words, add_special_tokens=False)])
