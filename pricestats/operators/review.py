@@ -17,9 +17,12 @@ SKIPPED_INCIDENTS = ["IA", "IN"]
 def _number_or_text(c: Column) -> Column:
     """Integer part in plain digits when the text reads as a number, else the
     text; null gives '.'."""
-    as_number = utrim(c).try_cast("decimal(38,10)")
-    integer = as_number.try_cast("bigint").cast("string")
-    return F.coalesce(F.when(as_number.isNotNull(), integer), c, F.lit("."))
+    text = utrim(c)
+    # Plain numbers are cut as text, so that none is too long or rounded; others, like 1e5, are computed.
+    digits = F.regexp_extract(text, r"^[+-]?0*(\d+)(?:\.\d*)?$", 1)
+    minus = F.when(text.startswith("-") & (digits != "0"), "-").otherwise("")
+    computed = text.try_cast("decimal(38,10)").try_cast("bigint").cast("string")
+    return F.coalesce(F.when(digits != "", F.concat(minus, digits)), computed, c, F.lit("."))
 
 
 def series_id(muni_code, source, article, brand, registry, unit_spec) -> Column:

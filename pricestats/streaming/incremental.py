@@ -3,8 +3,8 @@
 Each run takes the raw quotes loaded after the load watermark (the largest
 ``loaded_at`` already processed), cleans them and merges them into the clean
 table by ``row_id``: only the (module, period) partitions touched by the new
-rows are rewritten, with dynamic partition overwrite, so a late quote updates
-its own period's partition.  The watermark is stored after the data; a run
+rows are replaced, so a late quote updates its own period's partition, and a
+quote that comes again for another period leaves its earlier one.  The watermark is stored after the data; a run
 stopped in between is simply repeated, and the merge by row id makes the
 repeat harmless.
 """
@@ -27,7 +27,7 @@ class IncrementalCleanLoader:
         self.table = table
 
     def watermark(self):
-        wm = self.store.read(WATERMARK)
+        wm = self.store.stored(WATERMARK)
         if wm is None:
             return None
         row = wm.agg(F.max("loaded_at")).first()
@@ -48,21 +48,20 @@ class IncrementalCleanLoader:
             return 0
         cleaned = clean_ops.clean_quotes(batch, modules)
         existing = self.store.read(self.table)
+        touched = cleaned.select("module", "period").distinct()
         if existing is None:
             merged = cleaned
         else:
             ids = batch.select("row_id")
-            touched = cleaned.select("module", "period").unionByName(
+            touched = touched.unionByName(
                 existing.join(ids, "row_id", "left_semi").select("module", "period")
             ).distinct()
             kept = existing.join(touched, ["module", "period"], "left_semi").join(ids, "row_id", "left_anti")
             merged = kept.select(*cleaned.columns).unionByName(cleaned)
-            # The merge reads the partitions it rewrites; materialise it first.
-            merged = merged.checkpoint()
-        self.store.write(merged, self.table)
-        self.spark.createDataFrame(
-            [(batch.agg(F.max("loaded_at")).first()[0],)], "loaded_at timestamp"
-        ).write.mode("overwrite").parquet(self.store.path(WATERMARK))
+        run = self.store.new_run()
+        self.store.write(merged, self.table, run)
+        self.store.publish(touched, [self.table], run)
+        self.store.append(batch.agg(F.max("loaded_at").alias("loaded_at")), WATERMARK)
         return n
 
     def table_df(self) -> DataFrame | None:
