@@ -40,8 +40,9 @@ class PieceCache:
                 missing = set(pieces).difference(self.known)
                 size = sum(map(len, missing)) + 10 * len(missing)
             self.used += size
-            again = missing.intersection(self.older)
-            self.known.update((piece, self.older[piece]) for piece in again)
+            # An intersection with a dict would go through the whole dict.
+            again = {piece: self.older[piece] for piece in missing if piece in self.older}
+            self.known.update(again)
             new = list(missing.difference(again))
             for at in range(0, len(new), 4096):
                 part = new[at : at + 4096]
