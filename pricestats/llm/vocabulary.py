@@ -50,6 +50,27 @@ class PieceCache:
         return map(self.known.__getitem__, pieces)
 
 
+#: A word of its own to every tokenizer of words.  It stands between words that are encoded in one call.
+MARK = "\x01"
+
+
+def encoded_words(encoder, words: list[str], at_once: int = 64) -> list[bytes]:
+    """The token ids of each word as little-endian 32-bit numbers.
+
+    Words are joined for the encoder, which costs less than one text for each,
+    and their ids are cut apart again at the marks.
+    """
+    ids_of = lambda texts: [np.array(e.ids, "<u4") for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+    mark = ids_of([MARK])[0]
+    if len(mark) != 1 or any(MARK in word for word in words):
+        return [ids.tobytes() for ids in ids_of(words)]
+    found = []
+    for ids in ids_of([f" {MARK} ".join(words[at : at + at_once]) for at in range(0, len(words), at_once)]):
+        ends, raw = (4 * np.flatnonzero(ids == mark[0])).tolist(), ids.tobytes()
+        found += [raw[start:end] for start, end in zip([0, *(end + 4 for end in ends)], [*ends, len(raw)])]
+    return found
+
+
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> PieceCache:
     """The token ids of words as little-endian 32-bit numbers, by the tokenizer of a JSON file.
@@ -57,4 +78,4 @@ def word_ids(path: str) -> PieceCache:
     A Python worker keeps what it knows for its later tasks.
     """
     encoder = load_tokenizer(path)
-    return PieceCache(lambda words: [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast(words, add_special_tokens=False)])
+    return PieceCache(lambda words: encoded_words(encoder, words), room=10_000_000)
