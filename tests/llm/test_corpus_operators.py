@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from pricestats.llm import chat_views, language_id, line_dedup, packing, personal_data, quality_rules, simhash_dedup, source_mix, token_counts, vector_search
+from pricestats.llm.vocabulary import PieceCache, load_tokenizer, word_ids
 from pricestats.llm.common import components, position_within, table
 
 DOCS = "doc_id long, text string, lang string, source string, score double, id long, line string"
@@ -106,6 +107,21 @@ def test_linked_fingerprints_share_a_bucket_also_when_buckets_are_split(spark):
         assert groups(links, [b for b, in signed]) == want
 
 
+def test_words_encoded_together_give_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, known = load_tokenizer(path), word_ids(path)
+    for text in ["", " ", "plain words, twice: plain words", "a\x01b \x01 c", "x <|endoftext|> y<|startoftext|>z", "e \u0301a 'S it's", "A\tB\r\nC\xa0D", "?! ..."]:
+        ids = encoder.encode(text, add_special_tokens=False).ids
+        assert b"".join(known.of(text.replace("\n", " ").split(" "))) == np.array(ids, "<u4").tobytes(), text
+
+
+def test_a_full_cache_still_gives_every_result():
+    known = PieceCache(lambda words: [w.upper() for w in words], room=60)
+    for i in range(50):
+        words = [f"w{i % 7}", f"w{i}", "w1"]
+        assert list(known.of(words)) == [w.upper() for w in words]
+
+
 def test_packing_places_every_token_once(spark):
     texts = [*ODD, *invented(2, 40, 400)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
