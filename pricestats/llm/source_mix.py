@@ -1,25 +1,24 @@
-"""Mixing of document sources to target weights by proportionate-fair scheduling.
+"""Mixing of document sources to target weights, every source at its own rate.
 
-Each source's documents, in a random but fixed order, are cut into blocks.
-With weight ``w``, block ``k`` of a source may be placed from slot
-``floor(k / w)`` on and must be placed by slot ``ceil((k + 1) / w)``.  Every
-slot takes, among the blocks that may be placed, the one with the earliest
-deadline.  At any point of the order, a source then deviates from its weight by
-less than one block.
+Each source's documents, in a random but fixed order, are cut into blocks.  On
+a common clock, a source with weight ``w`` places ``w`` blocks in a unit of
+time until it runs out, which leaves more of the order to the others.
 
-When a source runs out, the weights of the others are scaled up, and the
-schedule starts anew for them.  Every document is placed exactly once.
+Blocks are put in order by merging sources two by two, the lightest first.  A
+merge takes the blocks of both sides by the times at which they are half
+placed, so after any number of blocks each side is at most half a block off its
+share.  Heavier merges pass on less and less of their deviation, and a source
+stays within two blocks of its exact weight, however long the order is.
 
-Weights are whole shares of a period, so the schedule repeats.  Only one
-period is worked out for each phase between two sources' ends; its size depends
-on the number of sources alone.
+The place of a block follows from its number alone, by a few look-ups on the
+way up the merges.  Sources equal in size and weight take turns and are one
+entry there, so the merges depend on the number of different sizes.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -28,87 +27,60 @@ from pyspark.sql import functions as F
 
 from pricestats.llm.common import checkpointed, position_within
 
-#: Sources beyond this many, the smallest, share one place in the schedule.
-MOST_SOURCES = 500
-
-
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Whole numbers, at least 1 each, that add up to ``period`` in proportion to the weights."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    left = period - sum(shares.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:left]:
-        shares[s] += 1
-    return shares
-
-
-def one_period(shares: dict[str, int], period: int) -> list[str]:
-    """The source of every slot of a period: earliest deadline first among released blocks."""
-    released: list[tuple[int, str]] = []
-    coming = [(0, s) for s in sorted(shares)]
-    placed, slots = dict.fromkeys(shares, 0), []
-    for slot in range(period):
-        while coming and coming[0][0] <= slot:
-            _, s = heapq.heappop(coming)
-            heapq.heappush(released, (-(-(placed[s] + 1) * period // shares[s]), s))
-        s = heapq.heappop(released)[1]
-        slots.append(s)
-        placed[s] += 1
-        if placed[s] < shares[s]:
-            heapq.heappush(coming, (placed[s] * period // shares[s], s))
-    return slots
-
-
-@dataclass
+
+def along(x: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """The height at ``x`` of the line through the points (``xs``, ``ys``), which never falls and is level after the last."""
+    i = np.clip(np.searchsorted(xs, x, side="right") - 1, 0, len(xs) - 2)
+    return np.minimum(ys[i] + (x - xs[i]) * ((ys[i + 1] - ys[i]) / (xs[i + 1] - xs[i])), ys[i + 1])
+
+
 class Schedule:
-    """By source, runs of repeated periods: where each begins and the slots it takes."""
-
-    first_block: dict[str, list[int]] = field(default_factory=dict)
-    runs: dict[str, list[tuple[int, int, np.ndarray]]] = field(default_factory=dict)
-
-    def add(self, source: str, block: int, slot: int, period: int, slots: list[int]) -> None:
-        self.first_block.setdefault(source, []).append(block)
-        self.runs.setdefault(source, []).append((slot, period, np.array(slots)))
-
-    def slots_of(self, source: str, blocks: np.ndarray) -> np.ndarray:
-        which = np.searchsorted(self.first_block[source], blocks, side="right") - 1
-        slots = np.empty(len(blocks), np.int64)
-        for i in np.unique(which):
-            at = which == i
-            start, period, own = self.runs[source][i]
-            rounds, k = np.divmod(blocks[at] - self.first_block[source][i], len(own))
-            slots[at] = start + rounds * period + own[k]
-        return slots
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], period: int = 1000) -> Schedule:
-    """Slots for ``blocks[source]`` blocks of every source."""
-    plan, slot, done, left = Schedule(), 0, dict.fromkeys(blocks, 0), {s: n for s, n in blocks.items() if n}
-    while left:
-        size = max(period, 4 * len(left))
-        shares = whole_shares({s: weights[s] for s in left}, size)
-        pattern = one_period(shares, size)
-        own: dict[str, list[int]] = {s: [] for s in left}
-        for i, s in enumerate(pattern):
-            own[s].append(i)
-        rounds = min(left[s] // shares[s] for s in left)
-        if rounds:
-            for s in left:
-                plan.add(s, done[s], slot, size, own[s])
-                done[s], left[s] = done[s] + rounds * shares[s], left[s] - rounds * shares[s]
-            slot += rounds * size
-        if all(left.values()):
-            # Part of a period, up to the slot after which a source has no block left.
-            end = min(own[s][left[s] - 1] for s in left if left[s] <= shares[s]) + 1
-            for s in left:
-                taken = [i for i in own[s] if i < end]
-                if taken:
-                    plan.add(s, done[s], slot, size, taken)
-                    done[s], left[s] = done[s] + len(taken), left[s] - len(taken)
-            slot += end
-        left = {s: n for s, n in left.items() if n}
-    return plan
+    """Slots for the blocks of sources, given as ``(documents, weight): number of such sources``."""
+
+    def __init__(self, kinds: dict[tuple[int, float], int], block: int):
+        self.kinds, self.block = kinds, block
+        self.leaf = {kind: i for i, kind in enumerate(sorted(kinds))}
+        #: By node, times and how many blocks are placed by then.
+        self.lines: list[tuple[np.ndarray, np.ndarray]] = []
+        #: By node, the one it is merged with, the merged one, and whether it wins no ties.
+        self.up: dict[int, tuple[int, int, bool]] = {}
+        for docs, weight in self.leaf:
+            # A last block with fewer documents takes less time.
+            done = sorted({docs // block * block, docs} | {0})
+            blocks = [kinds[docs, weight] * -(-n // block) for n in done]
+            self.lines.append((np.array(done) / (block * weight), np.array(blocks, np.float64)))
+        heap = [(kinds[kind] * kind[1], i) for kind, i in self.leaf.items()]
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            (v, a), (w, b) = heapq.heappop(heap), heapq.heappop(heap)
+            times = np.union1d(self.lines[a][0], self.lines[b][0])
+            placed = along(times, *self.lines[a]) + along(times, *self.lines[b])
+            self.up[a], self.up[b] = (b, len(self.lines), True), (a, len(self.lines), False)
+            heapq.heappush(heap, (v + w, len(self.lines)))
+            self.lines.append((times, np.maximum.accumulate(placed)))
+
+    def _placed(self, node: int, block: np.ndarray, other: int) -> np.ndarray:
+        """How many blocks of ``other`` are half placed when a block of ``node`` is."""
+        times, blocks = self.lines[node]
+        return np.floor(along(along(block + 0.5, blocks, times), *self.lines[other]) + 0.5).astype(np.int64)
+
+    def slots_of(self, kind: tuple[int, float], source: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """The slots of blocks of sources of one kind, both numbered from 0."""
+        node, slot = self.leaf[kind], block * self.kinds[kind] + source
+        while node in self.up:
+            other, merged, first = self.up[node]
+            before = self._placed(node, slot, other)
+            if not first:
+                # Counted from the other side, so that no two blocks get one slot, however times are rounded.
+                most = int(round(self.lines[other][1][-1]))
+                while True:
+                    more = (before < most) & (self._placed(other, np.minimum(before, most - 1), node) <= slot)
+                    less = (before > 0) & (self._placed(other, np.maximum(before - 1, 0), node) > slot)
+                    if not (more | less).any():
+                        break
+                    before = before + more - (less & ~more)
+            node, slot = merged, slot + before
+        return slot
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 8, power: float = 0.5, seed: int = 7) -> DataFrame:
@@ -123,40 +95,40 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 8
     empty table gives an empty result, and other columns are ignored.
     """
     rows = docs.select("doc_id", F.col("source").cast("string").alias("source")).distinct()
-    sizes = checkpointed(rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")))
+    lane, weight = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), F.pow("n", F.lit(power))
     if weights:
-        named = [s for s in weights if s is not None]
-    else:
-        named = [r.source for r in sizes.where("source IS NOT NULL").orderBy(F.desc("n"), "source").limit(MOST_SOURCES).collect()]
-    lane = F.when(F.col("source").isin(named), F.col("source")) if named else F.lit(None).cast("string")
-    counts = {r.lane: r.n for r in sizes.groupBy(lane.alias("lane")).agg(F.sum("n").alias("n")).collect()}
-    if not weights:
-        weights = {s: n**power for s, n in counts.items()}
-    blocks = {"" if s is None else f"={s}": -(-n // block) for s, n in counts.items()}
-    least = min((w for w in weights.values() if w > 0), default=1.0) / 1000  # of sources to which no weight is given
-    plan = schedule(blocks, {("" if s is None else f"={s}"): max(weights.get(s, 0), least) for s in counts})
-    sent = docs.sparkSession.sparkContext.broadcast(plan)
+        least = min((w for w in weights.values() if w > 0), default=1.0) / 1000  # of sources to which no weight is given
+        given = {"" if s is None else f"={s}": float(max(w, least)) for s, w in weights.items()}
+        lane = F.when(lane.isin(list(given)), lane).otherwise("")
+        weight = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in given.items() for x in pair]), F.col("lane")), F.lit(least))
+    keyed = rows.select(lane.alias("lane"), F.xxhash64(F.lit(seed), "doc_id", "source").alias("_order"), "doc_id", "source")
+    ordered = position_within(keyed, ["lane"], ["_order", "doc_id", "source"])
+    sizes = checkpointed(keyed.groupBy("lane").agg(F.count(F.lit(1)).alias("n")).withColumn("weight", weight))
+    kinds = {(r.n, r.weight): r["count"] for r in sizes.groupBy("n", "weight").count().collect()}
+    sent = docs.sparkSession.sparkContext.broadcast(Schedule(kinds, block))
+    lanes = position_within(sizes, ["n", "weight"], ["lane"]).withColumnRenamed("position", "turn")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             slots = np.empty(len(rows), np.int64)
-            at = rows["position"].to_numpy()
-            for name, group in rows.groupby("lane", sort=False).indices.items():
-                slots[group] = sent.value.slots_of(name, at[group] // block)
+            at, turn = rows["position"].to_numpy(), rows["turn"].to_numpy()
+            for kind, group in rows.groupby(["n", "weight"], sort=False).indices.items():
+                slots[group] = sent.value.slots_of(kind, turn[group], at[group] // block)
             yield rows[["doc_id", "source"]].assign(mix_position=slots * block + at % block)
 
-    keyed = rows.select(
-        F.coalesce(F.concat(F.lit("="), lane), F.lit("")).alias("lane"), F.xxhash64(F.lit(seed), "doc_id", "source").alias("_order"), "doc_id", "source"
-    )
-    ordered = position_within(keyed, ["lane"], ["_order", "doc_id", "source"])
     kind = dict(rows.dtypes)["doc_id"]
-    return ordered.select("lane", "position", F.col("doc_id").cast("string"), "source").mapInPandas(
+    return ordered.join(lanes, "lane").select("n", "weight", "turn", "position", F.col("doc_id").cast("string"), "source").mapInPandas(
         place, "doc_id string, source string, mix_position long"
     ).select(F.col("doc_id").cast(kind), "source", "mix_position")
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 8, power: float = 0.5) -> DataFrame:
-    """Every row of ``docs``, sorted by its place in the mix."""
-    places = mix(docs, weights, block, power).select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), "mix_position")
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").cast("string").eqNullSafe(F.col("_source"))
-    return docs.join(places, same).orderBy("mix_position").select(*docs.columns)
+    """Every row of ``docs`` with its ``mix_position``, sorted by it.
+
+    Different texts have places of their own, also without a ``doc_id`` or with the same.
+    """
+    marked = docs.drop("mix_position").withColumn("_row", F.xxhash64("doc_id", "text"))
+    places = mix(marked.select(F.col("_row").alias("doc_id"), "source"), weights, block, power)
+    places = places.select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), "mix_position")
+    same = (F.col("_row") == F.col("_doc")) & F.col("source").cast("string").eqNullSafe(F.col("_source"))
+    return marked.join(places, same).orderBy("mix_position").drop("_row", "_doc", "_source")

@@ -253,10 +253,33 @@ def test_mix_follows_the_weights(spark):
     assert len(whole) == 20
 
 
+def scheduled(sources, block=8):
+    """The source of every slot, for sources given by number of documents and weight."""
+    plan, kinds = source_mix.Schedule(dict(Counter(sources.values())), block), Counter()
+    slots = {}
+    for s, kind in sources.items():
+        k = np.arange(-(-kind[0] // block))
+        slots |= dict.fromkeys(plan.slots_of(kind, np.full(len(k), kinds[kind]), k).tolist(), s)
+        kinds[kind] += 1
+    assert sorted(slots) == list(range(sum(-(-n // block) for n, _ in sources.values())))
+    return [slots[i] for i in range(len(slots))]
+
+
+@pytest.mark.parametrize("sizes", [[330_000, *range(30_000, 49_000, 1000)], [500_000, *[800] * 3000], [100_000 + 1000 * i * i for i in range(12)]])
+def test_sources_stay_near_their_exact_weights_to_their_end(sizes):
+    sources = {i: (n, n**0.5) for i, n in enumerate(sizes)}
+    order = np.array(scheduled(sources))
+    total = sum(w for _, w in sources.values())
+    lasts = int(min(n / 8 / w for n, w in sources.values()) * total) - len(sizes)  # up to here every source lasts
+    slots = np.arange(1, lasts + 1)
+    for s in list(sources)[:40]:
+        assert np.abs(np.cumsum(order[:lasts] == s) - slots * sources[s][1] / total).max() < 2
+
+
 @pytest.mark.parametrize("shares", [{"a": 1, "b": 1, "c": 998}, {"a": 333, "b": 333, "c": 334}, {str(i): 10 for i in range(100)}])
 def test_schedule_deviates_by_less_than_one_block(shares):
     placed = Counter()
-    for slot, s in enumerate(source_mix.one_period(shares, 1000), 1):
+    for slot, s in enumerate(scheduled({s: (80 * n, n / 1000) for s, n in shares.items()})[:1000], 1):
         placed[s] += 1
         assert all(abs(placed[x] - slot * n / 1000) < 1 for x, n in shares.items())
 
