@@ -276,6 +276,15 @@ def test_sources_stay_near_their_exact_weights_to_their_end(sizes):
         assert np.abs(np.cumsum(order[:lasts] == s) - slots * sources[s][1] / total).max() < 2
 
 
+def test_each_of_many_sources_keeps_its_share(spark):
+    rows = [(i, f"s{i % 700}") for i in range(700 * 16)] + [(20_000 + i, "large") for i in range(6400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    order = [r.source for r in source_mix.mix(docs).orderBy("mix_position").collect()]
+    # The small ones weigh 4 each and the large one 80; halfway through, each small one has placed one of its two blocks.
+    half = Counter(order[: (700 * 4 + 80) * 2])
+    assert abs(half["large"] - 160) <= 16 and len(half) > 690 and max(half[f"s{i}"] for i in range(700)) <= 16
+
+
 @pytest.mark.parametrize("shares", [{"a": 1, "b": 1, "c": 998}, {"a": 333, "b": 333, "c": 334}, {str(i): 10 for i in range(100)}])
 def test_schedule_deviates_by_less_than_one_block(shares):
     placed = Counter()
