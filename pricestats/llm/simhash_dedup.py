@@ -26,7 +26,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestats.llm.common import checkpointed, components, stored
@@ -94,14 +94,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, bits``: each document's fingerprint as a signed 64-bit number."""
+    """``doc_id, text_id, bits``: each document's fingerprint as a signed 64-bit number, and the hash of its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             bits = np.array([fingerprint(t.as_py(), shingle) for t in b.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(2), pa.array(bits.view(np.int64))], ["doc_id", "text_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, bits long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text)).mapInArrow(run, "doc_id long, text_id long, bits long")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +185,13 @@ def fingerprint_links(nodes: DataFrame, distance: int = 3, block: int = 50_000)
     return usual.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_linker(distance), "a long, b long").distinct()
 
 
+def grouped(marked: DataFrame, first: Column, distance: int) -> DataFrame:
+    """``bits, first, component`` for every different fingerprint of ``marked``, with the least ``first`` of its rows."""
+    nodes = checkpointed(marked.groupBy("bits").agg(F.min(first).alias("first")))
+    groups = components(fingerprint_links(nodes, distance)).withColumnRenamed("node", "bits")
+    return checkpointed(nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -194,10 +202,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     table gives an empty result, and other columns are ignored.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
-    nodes = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    groups = components(fingerprint_links(nodes, distance)).withColumnRenamed("node", "bits")
-    placed = nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    placed = checkpointed(placed)
+    placed = grouped(marked, F.col("doc_id"), distance)
     names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     named = checkpointed(placed.join(names, "component").select("bits", "component_id"))
     return marked.join(named, "bits").select(
@@ -208,10 +213,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay only where their whole group has none, one of
-    them for all such groups.
+    Rows without ``doc_id`` come after all others, and among rows that share
+    one the hash of the text decides.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    placed = grouped(fingerprints(docs, shingle), row, distance)
+    first = placed.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("_doc"), F.col("first.text_id").alias("_text"))
+    marked = docs.withColumns({"_own_doc": F.col("doc_id").cast("long"), "_own_text": F.xxhash64(F.col("text").cast("string"))})
+    kept = marked.join(first, F.col("_own_doc").eqNullSafe(F.col("_doc")) & (F.col("_own_text") == F.col("_text")), "left_semi")
+    return kept.dropDuplicates(["_own_doc", "_own_text"]).drop("_own_doc", "_own_text")

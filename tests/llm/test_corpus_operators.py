@@ -89,6 +89,14 @@ def test_near_duplicate_documents(spark):
     assert {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_different_texts_without_or_with_equal_ids_all_stay(spark):
+    texts = [t + f" {i}" for i, t in enumerate(invented(11, 30, 90))]
+    rows = [(None if i % 3 else 5, t) for i, t in enumerate(texts)]
+    want = set(groups([(a, b) for a in texts for b in texts if (restated_fingerprint(a) ^ restated_fingerprint(b)).bit_count() <= 3], texts).values())
+    kept = [r.text for r in simhash_dedup.keep_one_per_group(spark.createDataFrame(rows + rows[:9], "doc_id long, text string")).collect()]
+    assert len(kept) == len(set(kept)) == len(want) > 20
+
+
 def test_linked_fingerprints_share_a_bucket_also_when_buckets_are_split(spark):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) for _ in range(40)]
