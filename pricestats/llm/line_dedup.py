@@ -126,14 +126,14 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(gap) <= edits) & (F.getbit(last, F.greatest(F.lit(0), F.least(F.lit(band - 1), gap + edits))) == 1)
 
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every line of at least ``min_chars`` characters, with its place and the hash of its text.
+def lines_of(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank, with its place and the hash of its text.
 
     ``text_id`` tells apart rows that share a ``doc_id`` but not a text.
     """
     text = F.col("text").cast("string")
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
 
 
 def letters(line: Column) -> Column:
@@ -185,7 +185,7 @@ def line_links(lines: DataFrame, edits: int = 2, crowd: int = 20) -> DataFrame:
 
 
 def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, crowd: int = 20) -> DataFrame:
-    """One row for every line of ``docs`` (``doc_id``, ``text``) that is long enough.
+    """One row for every line of ``docs`` (``doc_id``, ``text``) that is not blank.
 
     Returns ``doc_id, text_id, line_no, class_doc_id, class_line_no, n_links,
     first``.  Lines that links join form a class, named by its first line
@@ -193,13 +193,14 @@ def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, c
     one.  ``n_links`` counts the different texts within ``edits`` edits of the
     line.  ``first`` marks the line that names its class.
 
-    Lines under ``min_chars`` characters are left out: too little text to tell
-    a copy from chance.  A null or empty text has no lines.  Repeated rows are
+    Lines under ``min_chars`` characters are linked to none, as a few edits
+    make another line of them; they share a class only with equal lines.  A null
+    or empty text has no lines.  Repeated rows are
     returned as often as they came and are first together.  An empty table
     gives an empty result, and other columns are ignored.
     """
-    lines = lines_of(docs, min_chars)
-    links = checkpointed(line_links(lines, edits, crowd))
+    lines = lines_of(docs)
+    links = checkpointed(line_links(lines.where(F.length("line") >= min_chars), edits, crowd))
     places = stored(lines.select("id", "doc_id", "line_no", "text_id"), "lines")
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "line_no", "text_id")).alias("own"))
     groups = components(links).withColumnRenamed("node", "id")
@@ -219,8 +220,8 @@ def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, c
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, nearly or exactly.
 
-    A document all of whose long lines are repeats goes; one without long lines
-    stays as it is.
+    Blank lines stay.  A document goes if all its lines with text are repeats;
+    one that never had any stays as it is.
     """
     marked = near_duplicate_lines(docs, edits, min_chars)
     repeats = (

@@ -320,11 +320,12 @@ def test_near_duplicate_lines(spark, crowd):
             line = line[:at] + rng.choice(["", "x", "é"]) + line[at + rng.randint(0, 1) :]
         lines.append(line)
     lines += lines[:20]
-    texts = ["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)] + [None, "", "short"]
+    texts = ["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)] + [None, "", "short", lines[0] + "\nonly", lines[0] + "\n\nshort"]
     docs = docs_of(spark, texts)
-    where = {(i, n): x for i, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if len(x) >= 6}
-    want = groups([(a, b) for a in where for b in where if a < b and edits_between(where[a], where[b]) <= 2], where)
-    links = {x: sum(edits_between(x, y) <= 2 for y in set(where.values()) - {x}) for x in set(where.values())}
+    where = {(i, n): x for i, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if x.strip()}
+    near = lambda x, y: x == y or min(len(x), len(y)) >= 6 and edits_between(x, y) <= 2
+    want = groups([(a, b) for a in where for b in where if a < b and near(where[a], where[b])], where)
+    links = {x: sum(near(x, y) for y in set(where.values()) - {x}) for x in set(where.values())}
     rows = line_dedup.near_duplicate_lines(docs, min_chars=6, crowd=crowd).collect()
     assert {(r.doc_id, r.line_no): ((r.class_doc_id, r.class_line_no), r.n_links) for r in rows} == {k: (c, links[where[k]]) for k, c in want.items()}
     left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, min_chars=6).collect()}
