@@ -39,13 +39,13 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, their sources interleaved by weight."""
+    """All documents with their place in an order that interleaves their sources by weight."""
     return source_mix.mixed(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents in sequences of 4096 tokens."""
-    return packing.pack(docs)
+    """The pieces of all documents in sequences of 4096 tokens, in the order of the mix."""
+    return packing.pack(docs, order="mix_position")
 
 
 STAGES = [

@@ -146,6 +146,16 @@ def test_packing_places_every_token_once(spark):
     assert max(used.values()) <= 256 and sum(used.values()) > 0.9 * 256 * len(used)
 
 
+def test_sequences_follow_the_order_of_the_mix(spark):
+    docs = docs_of(spark, invented(13, 400, 60)).withColumn("source", F.when(F.col("doc_id") < 40, "small").otherwise("large"))
+    mixed = source_mix.mixed(docs, {"small": 0.5, "large": 0.5})
+    place = {r.doc_id: r.mix_position for r in mixed.collect()}
+    rows = packing.pack(mixed, size=256, group=40, order="mix_position").collect()
+    assert {r.doc_id for r in rows} == set(range(400))
+    stretches = [place[r.doc_id] // 40 for r in sorted(rows, key=lambda r: r.sequence_id)]
+    assert stretches == sorted(stretches) and len({r.doc_id for r in rows if r.sequence_id >> 32 < 2 and r.doc_id < 40}) >= 24
+
+
 def test_token_counts_equal_those_of_whole_texts(spark):
     texts = [*ODD, *invented(3, 40), "a \n b", "a\n  b", " lead", "end ", "it's we'll 12 3.5", "a <|endoftext|>b", "  <|endoftext|>  x"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
