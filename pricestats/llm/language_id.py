@@ -23,6 +23,8 @@ from pricestats.llm.common import checkpointed
 from pricestats.llm.vocabulary import PieceCache
 
 UNKNOWN = "und"
+#: Rows that every language gives to the training at least, if it has them.
+LEAST_DOCS = 200
 WORD = re.compile(r"[^\W\d_]+")
 GRAMS = (4, 3, 2, 1)
 
@@ -77,14 +79,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, sample_docs: int = 4000, table_size: int = 30_000) -> Model:
-    """A model from ``text`` and ``lang`` of at most about ``sample_docs`` rows.
+    """A model from ``text`` and ``lang`` of about ``sample_docs`` rows.
 
-    The rows are drawn by a hash of the text.  ``table_size`` bounds the words
-    and the n-grams of each length.  Rows without a language teach nothing.
+    Languages take part by their number of rows, but each with ``LEAST_DOCS``
+    or all it has, so that rare ones are learned from tables of any size.  The
+    rows are drawn by a hash of ``doc_id`` and text.  ``table_size`` bounds the
+    words and the n-grams of each length.  Rows without a language teach nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, sample_docs / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = checkpointed(labelled.groupBy(F.col("lang").cast("string").alias("_lang")).agg(F.count(F.lit(1)).alias("_n")))
+    total = sizes.agg(F.sum("_n")).first()[0] or 1
+    share = F.greatest(F.lit(sample_docs / total), LEAST_DOCS / F.col("_n"))
+    drawn = labelled.join(F.broadcast(sizes), F.col("lang").cast("string") == F.col("_lang"))
+    drawn = drawn.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < share * (1 << 40))
     counts = drawn.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(_counted, "lang string, kind int, gram string, n long")
     counts = counts.groupBy("kind", "gram", "lang").agg(F.sum("n").alias("n"))
     grams = counts.groupBy("kind", "gram").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
@@ -99,8 +106,10 @@ def train(docs: DataFrame, sample_docs: int = 4000, table_size: int = 30_000) ->
         own = own.select("gram", counts_by_language.cast("array<double>").alias("n")).toArrow()
         tables[kind] = {gram: size + i for i, gram in enumerate(own["gram"].to_pylist())}
         if len(own):
-            n = own["n"].combine_chunks().flatten().to_numpy().reshape(len(own), -1) + 0.5
-            logs.append(np.log(n / n.sum(axis=0)).astype(np.float32))
+            n = own["n"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
+            # What a language lacks is as unlikely in all, however few rows it was learned from.
+            sums = np.maximum(n.sum(axis=0), 1)
+            logs.append(np.log(n / sums + 0.5 / sums.max()).astype(np.float32))
         size += len(own)
     return Model(languages, tables, np.concatenate(logs))
 

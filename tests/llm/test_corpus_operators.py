@@ -240,6 +240,16 @@ def test_language_of_held_out_documents(spark, data_root):
     assert {r.lang_pred for r in language_id.identify(docs_of(spark, ["the"]), empty).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    # Made-up words in two scripts.
+    rng = random.Random(12)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(4))
+    rows = [(i, "xx", " ".join(word("abcdef") for _ in range(8))) for i in range(8000)] + [(9000 + i, "yy", " ".join(word("αβγδε") for _ in range(8))) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    told = language_id.identify(docs, language_id.train(docs, sample_docs=20)).where("lang <> lang_pred OR score <= 0.5")
+    assert told.count() == 0
+
+
 def test_nearest_vectors_recall(spark, data_root):
     vectors = table(spark, f"{data_root}/sf0.1", "embeddings").select("vec_id", "embedding", "label")
     odd = spark.createDataFrame([(900_000, None, 1), (900_001, [0.0] * 64, 1), (900_002, [None] + [1.0] * 63, 1), (900_003, [float("nan")] * 64, 1), (900_004, [1.0], 1)], vectors.schema)
