@@ -77,7 +77,7 @@ def default_rules() -> dict[str, Column]:
         "symbols": F.col("n_symbols") > 0.3 * n,
         "repeated lines": F.col("n_dup_lines") > 0.5 * F.col("n_lines"),
         "letters": F.length(F.regexp_replace("text", r"[\P{L}]", "")) < 0.6 * F.col("word_chars"),
-        "stop words": F.size(F.array_intersect(F.transform(F.slice("words", 1, 200), F.lower), F.array(*map(F.lit, STOP_WORDS)))) < 1,
+        "stop words": ~F.exists("words", lambda w: F.lower(w).isin(STOP_WORDS)),
     }
 
 

@@ -181,6 +181,12 @@ def test_quality_measures_and_rules(spark):
     assert not any(r.kept and r.base_failed for r in rows.values()) and rows[len(texts) - 1].kept
 
 
+def test_running_text_may_follow_a_long_list(spark):
+    names = " ".join(f"Name{i}x" for i in range(300))
+    rows = quality_rules.judge(docs_of(spark, [names, names + " and this is the text"])).collect()
+    assert {r.doc_id: r.kept for r in rows} == {0: False, 1: True}
+
+
 def test_every_participant_sees_the_dialogue(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi <|im_end|> there"), (1, 3, "ann", None), (1, 1, "ann", "Hello"),
