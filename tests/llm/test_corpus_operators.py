@@ -193,12 +193,24 @@ def test_every_participant_sees_the_dialogue(spark):
              (2, None, None, "alone"), (3, 0, "system", "only"), *[(4, i, f"p{i % 3}", f"turn {i}") for i in range(150)]]
     rows = chat_views.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     views = {(r.conv_id, r.part, r.speaker): r for r in rows}
-    assert set(views) == {(1, 0, "ann"), (1, 0, "bob"), (2, 0, "unknown"), *[(4, p, f"p{i}") for p in range(3) for i in range(3)]}
+    assert set(views) == {(1, 0, "ann"), (1, 0, "bob"), (2, 0, "unknown"), *[(4, 0, f"p{i}") for i in range(3)]}
     ann = views[1, 0, "ann"]
     assert [ann.text[m.start : m.end] for m in ann.mask] == ["Hello", ""] and ann.text.count("<|im_end|>") == 4
     assert "user name=bob\nHi < |im_end|> there" in ann.text and "<|im_start|>system\nBe kind." in ann.text
-    told = [views[4, p, "p1"].text[m.start : m.end] for p in range(3) for m in views[4, p, "p1"].mask]
-    assert told == [f"turn {i}" for i in range(1, 150, 3)]
+    told = [views[4, 0, "p1"].text[m.start : m.end] for m in views[4, 0, "p1"].mask]
+    assert told == [f"turn {i}" for i in range(1, 150, 3)] and all(f"\nturn {i}<" in views[4, 0, "p1"].text for i in range(150))
+
+
+@pytest.mark.parametrize("bounds", [{"max_turns": 20}, {"max_chars": 140}])
+def test_parts_of_a_huge_conversation_open_with_what_came_before(spark, bounds):
+    # Made-up chat turns; "guest" speaks once.
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "guest", "turn 1"), *[(1, i, f"p{i % 2}", f"turn {i}") for i in range(2, 90)], (2, 0, "ann", "Hello")]
+    rows = chat_views.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), repeated=3, **bounds).collect()
+    views = {(r.part, r.speaker): r for r in rows if r.conv_id == 1}
+    assert len(rows) == len(views) + 1 and set(views) == {(p, s) for p in range(5) for s in ("guest", "p0", "p1")}
+    assert all("system\nBe kind<" in r.text for r in views.values()) and all("\nturn 37<" in views[2, s].text and "\nturn 36<" not in views[2, s].text for s in ("guest", "p0"))
+    assert [views[p, "p1"].text[m.start : m.end] for p in range(5) for m in views[p, "p1"].mask] == [f"turn {i}" for i in range(3, 90, 2)]
+    assert sum(views[p, "p0"].n_turns for p in range(5)) == 90
 
 
 def restated_spans(text):
