@@ -24,16 +24,26 @@ def utrim(c: str | Column) -> Column:
     return F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE))
 
 
-# Characters such as 'ß' whose upper case is longer than one character, and private
-# characters that stand in for them while a text is upper-cased.
+# Characters such as 'ß' whose upper case is longer than one character, private
+# characters that stand in for them while a text is upper-cased, and what each
+# becomes: 'ᾳ' has the one-character capital 'ᾼ', 'ß' has none and stays.
 GROWING = "".join(c for c in map(chr, range(0x20000)) if len(c.upper()) > 1)
 STAND_INS = "".join(chr(0xF0000 + i) for i in range(len(GROWING)))
+CAPITALS = "".join(c.title() if len(c.title()) == 1 else c for c in GROWING)
 
 
 def upper_one_to_one(c: Column) -> Column:
-    """Upper case that keeps every character one character, so 'ß' stays."""
-    shielded = F.translate(F.upper(F.translate(c, GROWING, STAND_INS)), STAND_INS, GROWING)
-    return F.when(c.rlike(r"[^\x00-\x7F]"), shielded).otherwise(F.upper(c))
+    """Upper case that keeps every character one character.
+
+    ``c`` appears several times in the result, so pass a plain column where
+    many rows are upper-cased.  Only texts that would grow take the slow way.
+    """
+    grown = F.translate(F.upper(F.translate(c, GROWING, STAND_INS)), STAND_INS, CAPITALS)
+    return (
+        F.when(F.octet_length(c) == F.char_length(c), F.upper(c))
+        .when(F.char_length(F.upper(c)) == F.char_length(c), F.upper(c))
+        .otherwise(grown)
+    )
 
 
 def upper_trim(c: str | Column) -> Column:

@@ -16,6 +16,7 @@ from pricestats.functions.text import (
     clean_registry,
     cut_at_dot,
     pad_code,
+    upper_one_to_one,
     upper_trim,
     utrim,
 )
@@ -44,11 +45,8 @@ def status_ok(c: str | Column) -> Column:
     return F.coalesce(upper_trim(c).isin(*ACCEPTED_STATUSES), F.lit(False))
 
 
-def article_key(
-    key_mode: Column, article: Column, brand: Column, registry: Column,
-    unit_spec: Column, characteristic: Column,
-) -> Column:
-    """Catalog lookup key for the module's key mode.
+def with_article_key(df: DataFrame) -> DataFrame:
+    """``df``, with the columns of raw quotes and ``key_mode``, plus ``article_key``.
 
     * ``unit``: article and unit spec, a null part counting as ''.
     * ``brand_registry_unit``: article, brand, cleaned registry and unit spec;
@@ -56,18 +54,19 @@ def article_key(
     * ``characteristic``: article and characteristic, a null characteristic
       giving 'NAN'; a null article gives a null key.
 
-    ``registry`` must already be cleaned.  Parts are trimmed and upper-cased
-    and joined by '_'.
+    Parts are trimmed and upper-cased and joined by '_'.  Each is a column of
+    its own first, so that it is computed once however often the key uses it.
     """
-    a, b, r, u, ch = (upper_trim(x) for x in (article, brand, registry, unit_spec, characteristic))
+    parts = {f"_key_{c}": utrim(c) for c in ("article", "brand", "unit_spec", "characteristic")}
+    parts["_key_registry"] = clean_registry("registry")
+    df = df.withColumns(parts).withColumns({c: upper_one_to_one(F.col(c)) for c in parts})
+    a, b, u, ch, r = (F.col(c) for c in parts)
     by_unit = F.concat(F.coalesce(a, F.lit("")), F.lit("_"), F.coalesce(u, F.lit("")))
     by_brand = F.concat_ws("_", blank_to_na(a), blank_to_na(b), blank_to_na(r), blank_to_na(u))
     by_characteristic = F.when(a.isNotNull(), F.concat(a, F.lit("_"), F.coalesce(ch, F.lit("NAN"))))
-    return (
-        F.when(key_mode == "unit", by_unit)
-        .when(key_mode == "brand_registry_unit", by_brand)
-        .when(key_mode == "characteristic", by_characteristic)
-    )
+    mode = F.col("key_mode")
+    key = F.when(mode == "unit", by_unit).when(mode == "brand_registry_unit", by_brand).when(mode == "characteristic", by_characteristic)
+    return df.withColumn("article_key", key).drop(*parts)
 
 
 def with_module_settings(raw: DataFrame, modules: DataFrame) -> DataFrame:
@@ -82,9 +81,8 @@ def tag_raw_quotes(raw: DataFrame, modules: DataFrame) -> DataFrame:
 
     ``reject_reason`` is null for a quote that passes both tests.
     """
-    df = with_module_settings(raw, modules)
-    price = parse_price("price")
-    reg = clean_registry("registry")
+    df = with_article_key(with_module_settings(raw, modules)).withColumn("_price", parse_price("price"))
+    price = F.col("_price")
     characteristic_layout = F.col("layout") == "characteristic"
     part = lambda k: F.coalesce(utrim(F.split_part(F.col("unit_spec"), F.lit("|"), F.lit(k))), F.lit(""))
     return df.select(
@@ -93,15 +91,12 @@ def tag_raw_quotes(raw: DataFrame, modules: DataFrame) -> DataFrame:
         "source", "informant",
         cut_at_dot("cpc").alias("cpc"),
         "article", "brand",
-        reg.alias("registry"),
+        clean_registry("registry").alias("registry"),
         "unit_spec", "characteristic",
         F.when(characteristic_layout, utrim("characteristic")).otherwise(part(1)).alias("pack"),
         F.when(characteristic_layout, F.lit("")).otherwise(part(2)).alias("unit"),
         F.when(characteristic_layout, F.lit("")).otherwise(part(3)).alias("qty"),
-        article_key(
-            F.col("key_mode"), F.col("article"), F.col("brand"), reg,
-            F.col("unit_spec"), F.col("characteristic"),
-        ).alias("article_key"),
+        "article_key",
         price.alias("price"),
         "loaded_at",
         F.when(~status_ok("status"), F.lit(REJECT_STATUS))
@@ -133,12 +128,7 @@ def rejected_quotes(raw: DataFrame, modules: DataFrame) -> DataFrame:
 
 def build_article_key(raw: DataFrame, modules: DataFrame) -> DataFrame:
     """Lookup key of every raw quote, accepted or not."""
-    df = with_module_settings(raw, modules)
-    key = article_key(
-        F.col("key_mode"), F.col("article"), F.col("brand"), clean_registry("registry"),
-        F.col("unit_spec"), F.col("characteristic"),
-    )
-    return df.select("row_id", "module", key.alias("article_key"))
+    return with_article_key(with_module_settings(raw, modules)).select("row_id", "module", "article_key")
 
 
 # Rules of the quote contract, checked on clean quotes.

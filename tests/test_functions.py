@@ -68,10 +68,8 @@ def test_article_key_modes(spark):
         ("characteristic", "jornal", None, None, None, None),
         ("characteristic", None, None, None, None, "X"),
     ]
-    df = spark.createDataFrame(rows, "mode string, a string, b string, r string, u string, ch string")
-    key = clean.article_key(F.col("mode"), F.col("a"), F.col("b"), text.clean_registry("r"), F.col("u"),
-                            F.col("ch"))
-    got = [r[0] for r in df.select(key).collect()]
+    df = spark.createDataFrame(rows, "key_mode string, article string, brand string, registry string, unit_spec string, characteristic string")
+    got = [r.article_key for r in clean.with_article_key(df).collect()]
     assert got == [
         "UREA_BULTO|KG|50|0|0",
         "UREA_",
@@ -120,3 +118,11 @@ def test_edge_values_of_text_and_spread(spark):
     row = spark.createDataFrame([("line\nbreak, 1,5 kg\n", " straße é ")], "p string, t string").select(name, presentation, upper_trim("t")).first()
     assert tuple(row) == ("line\nbreak, 1", "5 kg", "STRAßE É")
     assert spark.createDataFrame([(87.70,)] * 29, "price double").agg(cv_expr()).first()[0] == 0.0
+
+
+def test_upper_case_keeps_every_character_one_character(spark):
+    from pricestats.functions.text import upper_trim
+
+    texts = {"\u1f80\u1fb3\u1f88": "\u1f88\u1fbc\u1f88", "\u1fb2 \u00f1": "\u1fb2 \u00d1", "\ufb01n \u00df": "\ufb01N \u00df", "\u00a0\u00e9t\u00e9\t": "\u00c9T\u00c9", "": ""}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(upper_trim("t")).collect()] == list(texts.values())
