@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricestats.llm import chat_views, language_id, line_dedup, packing, personal_data, quality_rules, simhash_dedup, source_mix, token_counts, vector_search
+from pricestats.llm import chat_views, language_id, line_dedup, packing, personal_data, quality_rules, simhash_dedup, source_mix, token_counts, token_files, vector_search
 from pricestats.llm.common import table
+from pricestats.session import new_run_dir
 
 
 def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +62,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix_order(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix of all sources."""
     return source_mix.mix(table(spark, folder, "documents"))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to compressed token files, with their places and checksums as read back."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), path)
+    return token_files.document_checksums(token_files.read_token_files(spark, path))
