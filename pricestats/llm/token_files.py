@@ -52,7 +52,7 @@ BLOCKS_DDL = """part int, block int, n_ids long, words binary, segments array<st
 def part_ids(path: str) -> PieceCache:
     """Ids of parts of texts (UTF-8) as 32-bit numbers; a Python worker keeps them for its later tasks."""
     encoder = load_tokenizer(path)
-    return PieceCache(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)], room=10_000_000)
+    return PieceCache(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)], room=4_000_000)
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -64,7 +64,7 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return at[(at > 1) & (last > 0x20) & (last != 0x7F) & ((last < 0x7F) | ~white)]
 
 
-def encoded_texts(texts: pa.Array, known: PieceCache, at_once: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
+def encoded_texts(texts: pa.Array, known: PieceCache, at_once: int = 100_000) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after the other, and where each text begins and the last ends."""
     texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.string()), "")])
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
@@ -72,7 +72,8 @@ def encoded_texts(texts: pa.Array, known: PieceCache, at_once: int = 500_000) ->
     if data is None or offsets[0] == offsets[-1]:
         return np.empty(0, "<u4"), np.zeros(len(offsets), np.int64)
     cuts = safe_cuts(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]) + offsets[0]
-    bounds = np.union1d(offsets, cuts).astype(np.int32)
+    bounds = np.sort(np.concatenate([offsets, cuts.astype(np.int32)]), kind="stable")  # two sorted runs
+    bounds = bounds[np.r_[True, bounds[1:] != bounds[:-1]]]
     found, ends = [], [np.zeros(1, np.int64)]
     for first in range(0, len(bounds) - 1, at_once):
         own = bounds[first : first + at_once + 1]
