@@ -48,20 +48,50 @@ BLOCKS_DDL = """part int, block int, n_ids long, words binary, segments array<st
 
 # -- token ids of texts ---------------------------------------------------------
 
+def encoded_parts(encoder, parts: list[str], at_once: int = 1024) -> list[bytes]:
+    """The ids of each part of a text as 32-bit numbers.
+
+    A line break between two parts is a token of its own, so parts without white
+    space at their ends are joined by it for one call and cut apart afterwards.
+    """
+    ids_of = lambda texts: [np.array(e.ids, "<u4") for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+    line = ids_of(["\n"])[0]
+    simple = [len(line) == 1 and p.isprintable() and p != " " and " " not in p[1:] for p in parts]
+    joined = [p for p, s in zip(parts, simple) if s]
+    found, other = [], iter(ids_of([p for p, s in zip(parts, simple) if not s]))
+    for at in range(0, len(joined), at_once):
+        ids = ids_of(["\n".join(joined[at : at + at_once])])[0]
+        ends, raw = (4 * np.flatnonzero(ids == line[0])).tolist(), ids.tobytes()
+        found += [raw[start:end] for start, end in zip([0, *(end + 4 for end in ends)], [*ends, len(raw)])]
+    found = iter(found)
+    return [next(found) if s else next(other).tobytes() for s in simple]
+
+
 @lru_cache(maxsize=2)
 def part_ids(path: str) -> PieceCache:
     """Ids of parts of texts (UTF-8) as 32-bit numbers; a Python worker keeps them for its later tasks."""
     encoder = load_tokenizer(path)
-    return PieceCache(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)], room=4_000_000)
+    return PieceCache(lambda parts: encoded_parts(encoder, [p.decode() for p in parts]), room=4_000_000)
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Places of spaces in UTF-8 that follow a character other than white space: a new pre-token begins there."""
+    """Places in UTF-8 text where a new pre-token begins, whatever surrounds them.
+
+    These are spaces after a character other than white space, and common
+    punctuation after a letter from a to z.
+    """
     at = np.flatnonzero(data == 0x20)
     last, before = data[at - 1], data[at - 2]
     # Endings of white space of two or three bytes; other characters that end alike are just not cut after.
     white = ((before == 0xC2) & ((last == 0x85) | (last == 0xA0))) | np.isin(before, (0x80, 0x81, 0x9A))
-    return at[(at > 1) & (last > 0x20) & (last != 0x7F) & ((last < 0x7F) | ~white)]
+    spaces = at[(at > 1) & (last > 0x20) & (last != 0x7F) & ((last < 0x7F) | ~white)]
+    marks = np.flatnonzero(MARKS[data])
+    letter = (data[marks - 1] | 0x20) - 0x61 < 26
+    return np.sort(np.concatenate([spaces, marks[(marks > 0) & letter]]), kind="stable")
+
+
+#: Whether a byte is one of the marks that end words; none is part of a special token.
+MARKS = np.isin(np.arange(256), list(b".,;:!?\"'()"))
 
 
 def encoded_texts(texts: pa.Array, known: PieceCache, at_once: int = 100_000) -> tuple[np.ndarray, np.ndarray]:
@@ -161,12 +191,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     a tokenizer file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    end = np.array([end_id], "<u4").tobytes()
+    width = "<u2" if load_tokenizer(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"  # of the stored ids before coding
+    end = np.array([end_id], width).tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = part_ids(tokenizer)
         for batch in batches:
             ids, bounds = encoded_texts(batch.column(2), known)
+            ids = ids.astype(width)
             own = [ids[a:b].tobytes() + end for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(own, pa.binary())], ["doc_id", "tie", "ids"])
 
@@ -174,7 +206,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
         seen = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(seen))
+                own = np.bincount(np.frombuffer(ids.as_buffer(), width), minlength=len(seen))
                 own[: len(seen)] += seen
                 seen = own
         found = np.flatnonzero(seen)
@@ -210,7 +242,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
 
         for batch in batches:
             for doc, ids, part in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
+                ids = np.frombuffer(ids.as_buffer(), width)
                 at = 0
                 while at < len(ids):
                     held.append(ids[at : at + BLOCK - size])
