@@ -4,6 +4,8 @@ tables, runs one survey query over the whole tables and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,14 @@ def geography_contract_violations(spark: SparkSession, base_dir: str) -> DataFra
     return clean_ops.geography_contract_violations(SurveyTables(spark, base_dir).municipalities)
 
 
+def workbook_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean quotes from the data sheets of delivered survey workbooks."""
+    from pricestats.operators import workbooks
+
+    t = SurveyTables(spark, base_dir)
+    return workbooks.workbook_import(t.workbook_rows, t.survey_modules)
+
+
 # -- lookups and quality ----------------------------------------------------------
 
 def enrich_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -456,6 +466,28 @@ def backfill_all_periods(spark: SparkSession, base_dir: str, store_dir: str | No
                       "mean_price", "prev_mean", "change_pct", "trend")
 
 
+def module_run_status(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Missing stages and balance of the latest run of every module and period:
+    from the table of logged runs, or of the runs stored in ``store_dir``."""
+    from pricestats.operators import run_status
+    from pricestats.plans import runs
+    from pricestats.plans.flow import due_quotes
+
+    t = SurveyTables(spark, base_dir)
+    if store_dir:
+        return runs.stored_run_status(t, _store(spark, "", store_dir))
+    return run_status.run_status(t.run_stage_log, due_quotes(t.price_quotes, t.survey_modules))
+
+
+def history_append(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The stored four-period histories of all report periods, run in date order."""
+    from pricestats.plans import rolling
+
+    store = _store(spark, "history", store_dir)
+    rolling.append_all(store, _flow(spark, base_dir).enriched)
+    return rolling.stored_history(spark, store)
+
+
 def incremental_clean_quotes(spark: SparkSession, base_dir: str, runs: int = 4,
                              store_dir: str | None = None) -> DataFrame:
     """Load the raw table in ``runs`` arrival slices through the incremental
@@ -466,8 +498,6 @@ def incremental_clean_quotes(spark: SparkSession, base_dir: str, runs: int = 4,
     t = SurveyTables(spark, base_dir)
     store = _store(spark, "incremental", store_dir)
     loader = IncrementalCleanLoader(spark, store)
-    import datetime as dt
-
     for cut in load_cuts(t.price_quotes, runs) + [None]:
         until = None if cut is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cut)
         loader.run(t.price_quotes, t.survey_modules, until=until)

@@ -7,6 +7,8 @@ rejected quotes with the first failing test as ``reason``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,10 +78,11 @@ def with_module_settings(raw: DataFrame, modules: DataFrame) -> DataFrame:
     return raw.join(settings, "module", "left")
 
 
-def tag_raw_quotes(raw: DataFrame, modules: DataFrame) -> DataFrame:
+def tag_raw_quotes(raw: DataFrame, modules: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Raw quotes with cleaned fields, parsed price and a ``reject_reason``.
 
-    ``reject_reason`` is null for a quote that passes both tests.
+    ``reject_reason`` is null for a quote that passes both tests.  ``carried``
+    names further columns to keep.
     """
     df = with_article_key(with_module_settings(raw, modules)).withColumn("_price", parse_price("price"))
     price = F.col("_price")
@@ -104,6 +107,7 @@ def tag_raw_quotes(raw: DataFrame, modules: DataFrame) -> DataFrame:
         .alias("reject_reason"),
         F.col("status").alias("raw_status"),
         F.col("price").alias("raw_price"),
+        *carried,
     )
 
 

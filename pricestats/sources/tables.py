@@ -110,3 +110,11 @@ class SurveyTables:
     @cached_property
     def parity_cells(self) -> DataFrame:
         return self.table("parity_cells")
+
+    @cached_property
+    def workbook_rows(self) -> DataFrame:
+        return self.table("workbook_rows")
+
+    @cached_property
+    def run_stage_log(self) -> DataFrame:
+        return self.table("run_stage_log")

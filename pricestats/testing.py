@@ -9,6 +9,7 @@ import math
 TABLES = [
     "price_quotes", "municipalities", "group_catalog", "product_catalog", "survey_modules",
     "price_history", "reviewed_outliers", "catalog_master", "catalog_updates", "parity_cells",
+    "workbook_rows", "run_stage_log",
 ]
 
 
