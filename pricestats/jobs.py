@@ -138,6 +138,30 @@ def municipal_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.municipal_price_report(_flow(spark, base_dir).reported)
 
 
+def grouped_report_files(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The municipal price report written to a folder for each module, period and
+    product group, in publication order, and read back."""
+    from pricestats.operators.ranking import numbered_within
+
+    f, store = _flow(spark, base_dir), _store(spark, "reports", store_dir)
+    rows = numbered_within(reports.municipal_price_report(f.reported), ["module", "period", "product_group"], reports.REPORT_ORDER)
+    # The folder's name can't tell every text apart, so the group stays a column too.
+    rows = rows.withColumn("folder", F.concat(F.lit("group "), "product_group"))
+    run = store.new_run()
+    stored = store.write(rows, "municipal_prices", run, within=["folder"], order=["position"])
+    store.publish(f.raw.select("module", "period").distinct(), ["municipal_prices"], run)
+    return (store.read("municipal_prices") or stored).select(
+        "module", "period", "product_group", "position", "dept_code", "dept_name", "muni_code", "muni_name", "market", "cpc",
+        "product", "prev_mean", "mean_price", "change_pct", "coverage", "trend",
+    )
+
+
+def group_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chained price index per product group from markets priced in successive periods."""
+    f = _flow(spark, base_dir)
+    return reports.group_price_index(reports.municipal_price_report(f.reported), f.modules)
+
+
 def trend_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported markets per product by trend."""
     return reports.trend_table(_flow(spark, base_dir).reported)
@@ -223,6 +247,19 @@ def gap_review(spark: SparkSession, base_dir: str) -> DataFrame:
     return review.gap_review(candidates, review.last_price_per_month(t.price_history))
 
 
+def gap_review_wide(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The gap review as sheets, one for each module and period, with aligned months."""
+    from pricestats.operators import review
+    from pricestats.session import materialise
+    from pricestats.sources.sinks import write_sheets
+
+    t = SurveyTables(spark, base_dir)
+    candidates = review.gap_candidates(t.reviewed_outliers, t.survey_modules)
+    wide = materialise(review.gap_review_wide(candidates, review.last_price_per_month(t.price_history)))
+    write_sheets(review.gap_review_lines(wide), _store(spark, "gap-review", store_dir).path("sheets"))
+    return wide
+
+
 # -- thematic review ------------------------------------------------------------
 
 def _thematic_inputs(spark: SparkSession, base_dir: str):
@@ -282,19 +319,45 @@ def short_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogs.short_keys(SurveyTables(spark, base_dir).catalog_master)
 
 
-def catalog_derivation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Group and product lookups derived from the catalog master."""
+def catalog_derivation(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Group and product lookups derived from the catalog master and stored as two key/value tables."""
     from pricestats.operators import catalogs
+    from pricestats.session import materialise
 
-    return catalogs.catalog_derivation(SurveyTables(spark, base_dir).catalog_master)
+    derived = materialise(catalogs.catalog_derivation(SurveyTables(spark, base_dir).catalog_master))
+    _store(spark, "catalogs", store_dir).replace(catalogs.key_values(derived.withColumnRenamed("short_key", "article_key")))
+    return derived
 
 
-def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Catalogs with the characteristic-module updates merged in."""
+def _merged_catalogs(t: SurveyTables, groups: DataFrame, products: DataFrame) -> DataFrame:
     from pricestats.operators import catalogs
 
-    t = SurveyTables(spark, base_dir)
-    return catalogs.catalog_upsert(t.group_catalog, t.product_catalog, t.catalog_updates, t.survey_modules)
+    return catalogs.catalog_upsert(groups, products, t.catalog_updates, t.survey_modules)
+
+
+def catalog_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Catalogs with the characteristic-module updates merged in; both stored tables switch at once.
+
+    A store that holds catalogs already is updated, so the same updates again change nothing.
+    """
+    from pricestats.operators import catalogs
+    from pricestats.session import materialise
+
+    t, store = SurveyTables(spark, base_dir), _store(spark, "catalogs", store_dir)
+    groups, products = store.table("group_catalog"), store.table("product_catalog")
+    merged = materialise(_merged_catalogs(t, t.group_catalog if groups is None else groups, t.product_catalog if products is None else products))
+    store.replace(catalogs.key_values(merged))
+    return merged
+
+
+def catalog_update_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market cells that appear, disappear or change with the updated catalogs."""
+    from pricestats.operators import catalogs
+    from pricestats.operators.enrich import geography_lookup
+
+    t, f = SurveyTables(spark, base_dir), _flow(spark, base_dir)
+    quotes = quality.kept_quotes(f.clean.join(geography_lookup(f.municipalities).select("muni_code"), "muni_code", "left_semi"))
+    return catalogs.update_impact(quotes, f.group_catalog, f.product_catalog, _merged_catalogs(t, f.group_catalog, f.product_catalog), f.modules)
 
 
 def catalog_overlap(spark: SparkSession, base_dir: str) -> DataFrame:

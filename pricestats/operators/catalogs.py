@@ -39,13 +39,6 @@ def catalog_derivation(master: DataFrame) -> DataFrame:
     )
 
 
-def derived_catalogs(derivation: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Key/value group and product catalogs from a derivation."""
-    groups = derivation.select(F.col("short_key").alias("article_key"), "product_group")
-    products = derivation.select(F.col("short_key").alias("article_key"), "product")
-    return groups, products
-
-
 def clean_updates(updates: DataFrame) -> DataFrame:
     """Update rows with a usable key: trimmed and upper-cased, blanks dropped."""
     return (
@@ -86,6 +79,42 @@ def catalog_upsert(groups: DataFrame, products: DataFrame, updates: DataFrame, m
     )
 
 
+def key_values(entries: DataFrame) -> dict[str, DataFrame]:
+    """Merged entries as the two catalogs; a key without a value is absent from that catalog."""
+    return {
+        "group_catalog": entries.select("article_key", "product_group").filter("product_group IS NOT NULL"),
+        "product_catalog": entries.select("article_key", "product").filter("product IS NOT NULL"),
+    }
+
+
+SIDES = ["before", "after"]
+
+
+def update_impact(quotes: DataFrame, groups: DataFrame, products: DataFrame, updated: DataFrame, modules: DataFrame) -> DataFrame:
+    """Market cells that differ when ``updated`` entries replace both catalogs.
+
+    ``quotes`` are clean quotes with a known municipality, once each.  A quote
+    finds its group and product before and after in one lookup, and is counted
+    for both sides in one aggregation, so the quotes are read once.
+    """
+    old = updated.select("article_key", F.col("product_group").alias("group_after"), F.col("product").alias("product_after"))
+    old = old.join(groups.select("article_key", F.col("product_group").alias("group_before")), "article_key", "left")
+    lookup = old.join(products.select("article_key", F.col("product").alias("product_before")), "article_key", "left")
+    side = lambda s: F.struct(F.col(f"group_{s}").alias("product_group"), F.col(f"product_{s}").alias("product"), *[F.lit(int(s == o)).alias(o) for o in SIDES])
+    both = F.explode(F.array(*map(side, SIDES)))
+    found = quotes.join(lookup, "article_key").select("module", "period", "muni_code", "price", both.alias("s")).filter("s.product_group IS NOT NULL AND s.product IS NOT NULL")
+    cells = found.groupBy("module", "period", "muni_code", "s.product_group", "s.product").agg(
+        *[F.nullif(F.sum(f"s.{s}"), F.lit(0)).alias(f"n_{s}") for s in SIDES],
+        *[F.sum(F.when(F.col(f"s.{s}") == 1, F.col("price"))).alias(f"sum_{s}") for s in SIDES],
+    ).join(modules.select("module", "min_n"), "module", "left")
+    published = {f"published_{s}": F.coalesce(F.col(f"n_{s}") >= F.col("min_n"), F.lit(False)) for s in SIDES}
+    means = {f"mean_{s}": F.col(f"sum_{s}").cast("double") / F.col(f"n_{s}") for s in SIDES}
+    changed = ~F.col("n_before").eqNullSafe(F.col("n_after")) | ~F.col("sum_before").eqNullSafe(F.col("sum_after"))
+    return cells.filter(changed).withColumns(means | published).select(
+        "module", "period", "muni_code", "product_group", "product", *[f"{c}_{s}" for c in ("n", "mean", "published") for s in SIDES]
+    )
+
+
 def catalog_overlap(updates: DataFrame, products: DataFrame) -> DataFrame:
     keys = clean_updates(updates).select("module", "article_key").distinct()
     known = products.select("article_key").distinct().withColumn("_known", F.lit(True))

@@ -98,9 +98,25 @@ def product_name_split(product_catalog: DataFrame) -> DataFrame:
     return products.select("product", name.alias("product_name"), presentation.alias("presentation"))
 
 
-def report_order(df: DataFrame) -> DataFrame:
-    """Rows by department name, municipality name and product, nulls last,
-    sorted within each output partition at the sink."""
-    return df.sortWithinPartitions(
-        F.asc_nulls_last("dept_name"), F.asc_nulls_last("muni_name"), F.asc_nulls_last("product")
-    )
+REPORT_ORDER = ["dept_name", "muni_name", "product", "muni_code"]
+
+
+def group_price_index(report: DataFrame, modules: DataFrame) -> DataFrame:
+    """A chained price index per product group, 100 where a chain starts.
+
+    A link is the geometric mean of the price changes of all markets priced in
+    both periods.  The index is the running product of the links along the
+    survey steps; it starts again at 100 where a period has no link.  Logarithms
+    turn the product into a window sum over one row for each period.
+    """
+    link = F.exp(F.avg(F.ln(F.col("mean_price") / F.col("prev_mean"))))
+    links = report.groupBy("module", "product_group", "period").agg(F.count("prev_mean").alias("n_matched"), link.alias("link"))
+    links = links.join(modules.select("module", F.coalesce("step_months", F.lit(1)).alias("_step")), "module", "left")
+    links = links.withColumn("_month", F.year("period") * 12 + F.month("period"))
+    # Periods that follow each other by whole steps.
+    series = Window.partitionBy("module", "product_group", F.col("_month") % F.col("_step")).orderBy("_month")
+    follows = F.coalesce(F.lag("_month").over(series) == F.col("_month") - F.col("_step"), F.lit(False))
+    links = links.withColumn("_starts", (F.col("link").isNull() | ~follows).cast("int")).withColumn("_chain", F.sum("_starts").over(series))
+    chain = Window.partitionBy("module", "product_group", F.col("_month") % F.col("_step"), "_chain").orderBy("_month")
+    index = 100 * F.exp(F.sum(F.coalesce(F.ln("link"), F.lit(0.0))).over(chain))
+    return links.select("module", "product_group", "period", "n_matched", "link", index.alias("index_value"))

@@ -122,14 +122,37 @@ def gap_review(candidates: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def gap_review_display(review: DataFrame, months: list) -> DataFrame:
-    """Wide display form of one module and period: one price and one change
-    column per history month, newest first.  ``months`` are the pivot values
-    (from the long result), so the pivot needs no extra pass."""
-    ordered = sorted(months, reverse=True)
-    return (
-        review.groupBy("line_no", "module", "period", "series_id", "muni_code", "source", "article",
-                       "incident", "current_price")
-        .pivot("ref_month", ordered)
-        .agg(F.first("ref_price").alias("price"), F.first("change_pct").alias("change"))
+WIDE_COLUMNS = GAP_REVIEW_COLUMNS[:9] + ["ref_months", "ref_prices", "changes"]
+
+
+def gap_review_wide(candidates: DataFrame, monthly: DataFrame) -> DataFrame:
+    """One row per candidate, with aligned lists of months, prices and changes.
+
+    All candidates of a module and period share one axis: every month of the
+    module's history but their own, newest first.  The axis comes from an
+    aggregate and each series' prices from a map by month, so the months need
+    not be known before the query runs, as they would for a pivot.
+    """
+    axes = monthly.groupBy("module").agg(F.sort_array(F.collect_set("price_month"), asc=False).alias("_months"))
+    prices = monthly.groupBy("module", "series_id").agg(F.map_from_entries(F.collect_list(F.struct("price_month", "price"))).alias("_prices"))
+    rows = candidates.withColumn("series_id", _series_of(candidates)).join(axes, "module", "left").join(prices, ["module", "series_id"], "left")
+    months = F.filter(F.coalesce("_months", F.array().cast("array<date>")), lambda m: m != F.col("period"))
+    rows = rows.withColumn("ref_months", months).withColumn("ref_prices", F.transform("ref_months", lambda m: F.try_element_at("_prices", m)))
+    return rows.withColumn("changes", F.transform("ref_prices", lambda p: pct_change("current_price", p))).select(*WIDE_COLUMNS)
+
+
+def gap_review_lines(wide: DataFrame) -> DataFrame:
+    """The wide review as comma-separated lines, each sheet's header first.
+
+    Returns ``module, period, place, line``.  A sheet has a price and a change
+    column for every month of its axis.
+    """
+    quoted = lambda c: F.concat(F.lit('"'), F.replace(F.coalesce(c.cast("string"), F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
+    fixed = [c for c in WIDE_COLUMNS[:9] if c not in ("module", "period")]
+    pairs = F.flatten(F.transform(F.arrays_zip("ref_prices", "changes"), lambda p: F.array(quoted(p["ref_prices"]), quoted(p["changes"]))))
+    rows = wide.select("module", "period", F.col("line_no").alias("place"), F.array_join(F.concat(F.array(*[quoted(F.col(c)) for c in fixed]), pairs), ",").alias("line"))
+    names = F.flatten(F.transform("axis", lambda m: F.array(quoted(F.concat(F.lit("price "), m.cast("string"))), quoted(F.concat(F.lit("change "), m.cast("string"))))))
+    heads = wide.groupBy("module", "period").agg(F.first("ref_months").alias("axis")).select(
+        "module", "period", F.lit(None).cast("bigint").alias("place"), F.array_join(F.concat(F.array(*[quoted(F.lit(c)) for c in fixed]), names), ",").alias("line")
     )
+    return heads.union(rows)

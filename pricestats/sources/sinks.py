@@ -39,3 +39,13 @@ def write_report(
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.format(fmt).save(path)
+
+
+def write_sheets(lines: DataFrame, path: str) -> None:
+    """Write text lines as one file for each module and period, sorted by ``place``, nulls first.
+
+    A rerun replaces only the sheets that it holds.
+    """
+    keys = ["module", "period"]
+    rows = lines.repartition(*keys).sortWithinPartitions(*keys, F.asc_nulls_first("place")).select(*keys, "line")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(path)
