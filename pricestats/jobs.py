@@ -18,6 +18,13 @@ def _flow(spark: SparkSession, base_dir: str, due_only: bool = False) -> SurveyF
     return SurveyFlow.from_tables(SurveyTables(spark, base_dir), due_only=due_only)
 
 
+def _only(df: DataFrame, module: str | None = None, period: dt.date | None = None, column: str = "period") -> DataFrame:
+    """Rows of one module and period where they are given."""
+    if module is not None:
+        df = df.filter(F.col("module") == module)
+    return df if period is None else df.filter(F.col(column) == F.lit(period))
+
+
 # -- cleaning -----------------------------------------------------------------
 
 def clean_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,9 +43,11 @@ def build_article_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_ops.build_article_key(t.price_quotes, t.survey_modules)
 
 
-def quote_contract_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every contract rule that each clean quote breaks."""
-    return clean_ops.quote_contract_violations(_flow(spark, base_dir).clean)
+def quote_contract_violations(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Every contract rule that each clean quote breaks; a strict check fails if there are any."""
+    violations = clean_ops.quote_contract_violations(_flow(spark, base_dir).clean)
+    clean_ops.enforce_contract(violations, strict)
+    return violations
 
 
 def geography_contract_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,20 +216,22 @@ def rolling_history(
     return history.rolling_history(enriched, slots)
 
 
-def four_period_review(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Four-period review of outlets and products for every report period."""
+def four_period_review(
+    spark: SparkSession, base_dir: str, module: str | None = None, report_period: dt.date | None = None
+) -> DataFrame:
+    """Four-period review of outlets and products, by default for every module and report period."""
     from pricestats.operators import history
 
-    enriched = _flow(spark, base_dir).enriched
-    return history.four_period_review(enriched, history.latest_four_periods(enriched))
+    enriched = _only(_flow(spark, base_dir).enriched, module)
+    return history.four_period_review(enriched, _only(history.latest_four_periods(enriched), None, report_period, "report_period"))
 
 
-def gap_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reviewed outliers to check against history, over all modules and periods."""
+def gap_candidates(spark: SparkSession, base_dir: str, module: str | None = None, period: dt.date | None = None) -> DataFrame:
+    """Reviewed outliers to check against history, by default of all modules and periods."""
     from pricestats.operators import review
 
     t = SurveyTables(spark, base_dir)
-    return review.gap_candidates(t.reviewed_outliers, t.survey_modules)
+    return review.gap_candidates(_only(t.reviewed_outliers, module, period), t.survey_modules)
 
 
 def series_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,12 +249,12 @@ def last_price_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return review.last_price_per_month(SurveyTables(spark, base_dir).price_history)
 
 
-def gap_review(spark: SparkSession, base_dir: str) -> DataFrame:
+def gap_review(spark: SparkSession, base_dir: str, module: str | None = None, period: dt.date | None = None) -> DataFrame:
     """Gap candidates against every other month of their series' history."""
     from pricestats.operators import review
 
     t = SurveyTables(spark, base_dir)
-    candidates = review.gap_candidates(t.reviewed_outliers, t.survey_modules)
+    candidates = gap_candidates(spark, base_dir, module, period)
     return review.gap_review(candidates, review.last_price_per_month(t.price_history))
 
 
@@ -384,6 +395,14 @@ def top_missing_article_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogs.top_missing_article_keys(f.clean, f.group_catalog, f.product_catalog)
 
 
+def catalog_key_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest catalog key for every article key that the product catalog lacks."""
+    from pricestats.operators import suggestions
+
+    f = _flow(spark, base_dir)
+    return suggestions.key_suggestions(f.clean, f.product_catalog)
+
+
 # -- reconciliation ---------------------------------------------------------------
 
 def _normalised(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -508,13 +527,18 @@ def _store(spark: SparkSession, name: str, store_dir: str | None):
     return StageStore(spark, store_dir or new_run_dir(spark, name))
 
 
-def period_run(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The current period run of every module (its latest due period with
-    quotes), writing all stage tables; returns the compared cells."""
+def period_run(
+    spark: SparkSession, base_dir: str, store_dir: str | None = None, module: str | None = None, period: dt.date | None = None
+) -> DataFrame:
+    """The period run of one module or of all, writing all stage tables; returns the compared cells.
+
+    Without ``period`` each module runs its latest due period with quotes.
+    """
     from pricestats.plans import runs
 
     t = SurveyTables(spark, base_dir)
-    out = runs.run_partitions(spark, t, runs.current_periods(t), _store(spark, "period-run", store_dir))
+    targets = runs.current_periods(t) if period is None else t.survey_modules.select("module", F.lit(period).alias("period"))
+    out = runs.run_partitions(spark, t, _only(targets, module), _store(spark, "period-run", store_dir))
     return out.select("module", "period", "muni_code", "product_group", "product", "cpc", "n_quotes",
                       "mean_price", "prev_mean", "change_pct", "trend")
 

@@ -126,3 +126,43 @@ def test_upper_case_keeps_every_character_one_character(spark):
     texts = {"\u1f80\u1fb3\u1f88": "\u1f88\u1fbc\u1f88", "\u1fb2 \u00f1": "\u1fb2 \u00d1", "\ufb01n \u00df": "\ufb01N \u00df", "\u00a0\u00e9t\u00e9\t": "\u00c9T\u00c9", "": ""}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(upper_trim("t")).collect()] == list(texts.values())
+
+
+def test_a_strict_contract_stops_on_violations(spark):
+    import pytest
+
+    found = spark.createDataFrame([(1, "cpc_null")], "row_id bigint, rule string")
+    clean.enforce_contract(found, strict=False)
+    clean.enforce_contract(found.limit(0), strict=True)
+    with pytest.raises(clean.ContractViolation):
+        clean.enforce_contract(found, strict=True)
+
+
+def test_review_codes_and_trends_at_their_bounds(spark):
+    from pricestats.operators.quality import review_code
+
+    rows = [(s, n, 400, 1) for s, n in ((500, 1), (499, 1), (300, 1), (301, 1), (800, 1), (799, 1), (1000, 2))] + [(500, 1, None, None)]
+    df = spark.createDataFrame(rows, "s int, n int, ps int, pn int").select(*[F.col(c).cast("decimal(28,4)") for c in ("s", "n", "ps", "pn")])
+    num, den = numbers.change_terms("s", "n", "ps", "pn")
+    assert [r[0] for r in df.select(review_code(num, den, F.col("ps"))).collect()] == [1, 0, 1, 0, 3, 1, 1, 2]
+
+
+def test_previous_values_are_exactly_one_step_back(spark):
+    from pricestats.operators import compare
+    from pricestats.operators.aggregate import CELL_COLUMNS
+
+    day = lambda y, m: dt.date(y, m, 1)
+    # module, period, price, published; steps of 1, 2 and 3 months, with a gap, a suppressed cell and a turn of the year
+    rows = [("one", day(2025, 12), 100, True), ("one", day(2026, 1), 125, True), ("one", day(2026, 3), 90, True), ("one", day(2026, 4), 90, False), ("one", day(2026, 5), 90, True),
+            ("two", day(2025, 11), 100, True), ("two", day(2025, 12), 1, True), ("two", day(2026, 1), 75, True), ("three", day(2025, 11), 50, True), ("three", day(2026, 2), 50, True)]
+    wide = [(m, p, "05001", None, None, None, "G", "P", None, 2, Decimal(2 * v), float(v), Decimal(v), Decimal(v), ok) for m, p, v, ok in rows]
+    kinds = ["string", "date"] + ["string"] * 7 + ["bigint", "decimal(28,4)", "double", "decimal(18,4)", "decimal(18,4)", "boolean"]
+    cells = spark.createDataFrame(wide, ", ".join(f"{c} {k}" for c, k in zip(CELL_COLUMNS, kinds)))
+    modules = spark.createDataFrame([("one", 1), ("two", 2), ("three", 3)], "module string, step_months int")
+    found = {(r.module, r.period): (r.prev_mean, r.change_pct, r.trend) for r in compare.compare_cells(cells, modules).collect()}
+    none = (None, None, "n.d.")
+    assert found == {
+        ("one", day(2025, 12)): none, ("one", day(2026, 1)): (100.0, 25.0, "Positiva"), ("one", day(2026, 3)): none, ("one", day(2026, 5)): none,
+        ("two", day(2025, 11)): none, ("two", day(2025, 12)): none, ("two", day(2026, 1)): (100.0, -25.0, "Negativa"),
+        ("three", day(2025, 11)): none, ("three", day(2026, 2)): (50.0, 0.0, "Estable"),
+    }
