@@ -1,18 +1,13 @@
 """Mixing of document sources to target weights, every source at its own rate.
 
 Each source's documents, in a random but fixed order, are cut into blocks.  On
-a common clock, a source with weight ``w`` places ``w`` blocks in a unit of
-time until it runs out, which leaves more of the order to the others.
-
-Blocks are put in order by merging sources two by two, the lightest first.  A
-merge takes the blocks of both sides by the times at which they are half
-placed, so after any number of blocks each side is at most half a block off its
-share.  Heavier merges pass on less and less of their deviation, and a source
-stays within two blocks of its exact weight, however long the order is.
-
-The place of a block follows from its number alone, by a few look-ups on the
-way up the merges.  Sources equal in size and weight take turns and are one
-entry there, so the merges depend on the number of different sizes.
+a common clock, block ``k`` of a source with weight ``w`` is released at
+``k / w`` and due at ``(k + 1) / w``.  Of the released blocks, the one that is
+due first comes next.  So every source stays within less than one block of its
+exact share, however many there are.
+
+The clock moves by one over the weights of all sources that last, for each block.
+When a source runs out, the others share its part from then on.
 """
 
 from __future__ import annotations
@@ -28,62 +23,51 @@ from pyspark.sql import functions as F
 from pricestats.llm.common import checkpointed, position_within
 
 
-def along(x: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
-    """The height at ``x`` of the line through the points (``xs``, ``ys``), which never falls and is level after the last."""
-    i = np.clip(np.searchsorted(xs, x, side="right") - 1, 0, len(xs) - 2)
-    return np.minimum(ys[i] + (x - xs[i]) * ((ys[i + 1] - ys[i]) / (xs[i + 1] - xs[i])), ys[i + 1])
+def earliest_due(sources: list[tuple[int, float]]) -> Iterator[tuple[int, int]]:
+    """The source and number of every block in order, for sources given by number of blocks and weight.
+
+    Blocks due at the same time go by the number of their source.
+    """
+    now, weight = 0.0, sum(w for _, w in sources)
+    waiting = [(0.0, source, 0) for source in range(len(sources))]
+    released: list[tuple[float, int, int]] = []
+    while waiting or released:
+        # A release may lie beyond the clock by its rounding alone, also when no other block is left.
+        while waiting and (waiting[0][0] <= now * (1 + 1e-12) or not released):
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(released, ((block + 1) / sources[source][1], source, block))
+        due, source, block = heapq.heappop(released)
+        yield source, block
+        blocks, own = sources[source]
+        now += 1 / weight
+        if block + 1 < blocks:
+            heapq.heappush(waiting, (due, source, block + 1))
+        elif waiting or released:
+            weight -= own
+            now += (own * now - blocks) / weight  # what the source had too little or too much is left to the others
 
 
 class Schedule:
     """Slots for the blocks of sources, given as ``(documents, weight): number of such sources``."""
 
     def __init__(self, kinds: dict[tuple[int, float], int], block: int):
-        self.kinds, self.block = kinds, block
-        self.leaf = {kind: i for i, kind in enumerate(sorted(kinds))}
-        #: By node, times and how many blocks are placed by then.
-        self.lines: list[tuple[np.ndarray, np.ndarray]] = []
-        #: By node, the one it is merged with, the merged one, and whether it wins no ties.
-        self.up: dict[int, tuple[int, int, bool]] = {}
-        for docs, weight in self.leaf:
-            # A last block with fewer documents takes less time.
-            done = sorted({docs // block * block, docs} | {0})
-            blocks = [kinds[docs, weight] * -(-n // block) for n in done]
-            self.lines.append((np.array(done) / (block * weight), np.array(blocks, np.float64)))
-        heap = [(kinds[kind] * kind[1], i) for kind, i in self.leaf.items()]
-        heapq.heapify(heap)
-        while len(heap) > 1:
-            (v, a), (w, b) = heapq.heappop(heap), heapq.heappop(heap)
-            times = np.union1d(self.lines[a][0], self.lines[b][0])
-            placed = along(times, *self.lines[a]) + along(times, *self.lines[b])
-            self.up[a], self.up[b] = (b, len(self.lines), True), (a, len(self.lines), False)
-            heapq.heappush(heap, (v + w, len(self.lines)))
-            self.lines.append((times, np.maximum.accumulate(placed)))
-
-    def _placed(self, node: int, block: np.ndarray, other: int) -> np.ndarray:
-        """How many blocks of ``other`` are half placed when a block of ``node`` is."""
-        times, blocks = self.lines[node]
-        return np.floor(along(along(block + 0.5, blocks, times), *self.lines[other]) + 0.5).astype(np.int64)
+        self.block, self.first, sources, places = block, {}, [], [0]
+        for (docs, weight), copies in sorted(kinds.items()):
+            blocks = -(-docs // block)
+            self.first[docs, weight] = places[-1], blocks
+            sources += [(blocks, weight)] * copies
+            places += range(places[-1] + blocks, places[-1] + copies * blocks + 1, blocks)
+        self.slots = np.empty(places[-1], np.int64)
+        for slot, (source, number) in enumerate(earliest_due(sources)):
+            self.slots[places[source] + number] = slot
 
     def slots_of(self, kind: tuple[int, float], source: np.ndarray, block: np.ndarray) -> np.ndarray:
         """The slots of blocks of sources of one kind, both numbered from 0."""
-        node, slot = self.leaf[kind], block * self.kinds[kind] + source
-        while node in self.up:
-            other, merged, first = self.up[node]
-            before = self._placed(node, slot, other)
-            if not first:
-                # Counted from the other side, so that no two blocks get one slot, however times are rounded.
-                most = int(round(self.lines[other][1][-1]))
-                while True:
-                    more = (before < most) & (self._placed(other, np.minimum(before, most - 1), node) <= slot)
-                    less = (before > 0) & (self._placed(other, np.maximum(before - 1, 0), node) > slot)
-                    if not (more | less).any():
-                        break
-                    before = before + more - (less & ~more)
-            node, slot = merged, slot + before
-        return slot
-
-
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 8, power: float = 0.5, seed: int = 7) -> DataFrame:
+        first, blocks = self.first[kind]
+        return self.slots[first + source * blocks + block]
+
+
+def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 8, power: float = 0.5, seed: int = 7, most_blocks: int = 500_000) -> DataFrame:
     """``doc_id, source, mix_position`` for every document of ``docs``.
 
     In the order of ``mix_position`` every source keeps its share of the
@@ -93,6 +77,10 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 8
     sources.  A null source is a source of its own.  Rows equal in ``doc_id``
     and ``source`` are one document.  Positions rise but may leave gaps.  An
     empty table gives an empty result, and other columns are ignored.
+
+    The schedule is made on the driver, from one entry for each source and block.
+    So blocks hold more than ``block`` documents where there would be more than
+    ``most_blocks`` of them.
     """
     rows = docs.select("doc_id", F.col("source").cast("string").alias("source")).distinct()
     lane, weight = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), F.pow("n", F.lit(power))
@@ -105,6 +93,7 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 8
     ordered = position_within(keyed, ["lane"], ["_order", "doc_id", "source"])
     sizes = checkpointed(keyed.groupBy("lane").agg(F.count(F.lit(1)).alias("n")).withColumn("weight", weight))
     kinds = {(r.n, r.weight): r["count"] for r in sizes.groupBy("n", "weight").count().collect()}
+    block = max(block, -(-sum(n * copies for (n, _), copies in kinds.items()) // most_blocks))
     sent = docs.sparkSession.sparkContext.broadcast(Schedule(kinds, block))
     lanes = position_within(sizes, ["n", "weight"], ["lane"]).withColumnRenamed("position", "turn")
 

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -319,7 +320,25 @@ def test_sources_stay_near_their_exact_weights_to_their_end(sizes):
     lasts = int(min(n / 8 / w for n, w in sources.values()) * total) - len(sizes)  # up to here every source lasts
     slots = np.arange(1, lasts + 1)
     for s in list(sources)[:40]:
-        assert np.abs(np.cumsum(order[:lasts] == s) - slots * sources[s][1] / total).max() < 2
+        assert np.abs(np.cumsum(order[:lasts] == s) - slots * sources[s][1] / total).max() < 1
+
+
+def test_schedule_equals_one_made_step_by_step():
+    rng = random.Random(6)
+    for _ in range(60):
+        sources = [(rng.randrange(1, 30), rng.randrange(1, 40)) for _ in range(rng.randrange(1, 12))]
+        placed, now, order = [0] * len(sources), Fraction(0), []
+        while any(k < n for k, (n, _) in zip(placed, sources)):
+            lasting = [i for i, (n, _) in enumerate(sources) if placed[i] < n]
+            ready = [i for i in lasting if Fraction(placed[i], sources[i][1]) <= now]
+            i = min(ready, key=lambda i: (Fraction(placed[i] + 1, sources[i][1]), i))
+            order.append((i, placed[i]))
+            placed[i] += 1
+            now += Fraction(1, sum(sources[j][1] for j in lasting))
+            others = sum(sources[j][1] for j in lasting if j != i)
+            if placed[i] == sources[i][0] and others:
+                now += (sources[i][1] * now - placed[i]) / others
+        assert list(source_mix.earliest_due(sources)) == order
 
 
 def test_each_of_many_sources_keeps_its_share(spark):
