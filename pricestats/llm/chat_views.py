@@ -60,6 +60,8 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = MOST_TURNS, max_chars
     not counted in ``n_turns`` and ``n_own_turns``.
 
     A null role is the participant ``unknown``, a null text an empty turn.
+    Names that hold white space or marks of the chat format are encoded as in web
+    addresses, so that no name can open a turn.
     Turns without a number come first; equal numbers are ordered by role and
     text.  Repeated rows are one turn.  A conversation with only system turns
     has no participant and gives no row.  Markers of the chat format inside a text are
@@ -67,7 +69,9 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = MOST_TURNS, max_chars
     gives an empty result, and other columns are ignored.
     """
     clean = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"<\|im_(start|end)\|>", "< |im_$1|>")
-    name = F.regexp_replace(F.coalesce(F.col("role").cast("string"), F.lit("unknown")), r"\s+", "_")
+    name = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    # The encoding is reversible, so different names stay different.
+    name = F.when(name.rlike(r"[\s\p{Z}\p{C}%<>|+]"), F.url_encode(name)).otherwise(name)
     rows = turns.select("conv_id", "turn", name.alias("name"), clean.alias("content")).distinct()
     placed = position_within(rows, ["conv_id"], ["turn", "name", "content"])
     sizes = placed.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("content")).alias("chars"), F.max(F.length("content")).alias("longest"))
