@@ -128,10 +128,26 @@ def compare_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_cell_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cell compared with the previous published cells."""
-    return _flow(spark, base_dir).with_previous.select(
-        "module", "period", "muni_code", "product_group", "product", "published", "n_quotes",
-        "mean_price", F.col("prev_n").alias("prev_n_quotes"), "prev_mean", "change_pct", "trend",
-    )
+    return compare.compared_with_previous(_flow(spark, base_dir).with_previous)
+
+
+def dropped_markets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market prices published one survey step ago but not now, with the cause."""
+    from pricestats.operators import dropped, enrich
+    from pricestats.plans.flow import due_quotes
+
+    f = _flow(spark, base_dir)
+    refused = f.tagged.filter(F.col("reject_reason").isNotNull())
+    refused = enrich.enrich_quotes(enrich.match_lookups(refused, f.municipalities, f.group_catalog, f.product_catalog))
+    return dropped.dropped_markets(f.cells, refused, due_quotes(f.raw, f.modules), f.modules)
+
+
+def disclosure_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published market prices that rest on too few different outlets."""
+    from pricestats.operators import disclosure
+
+    f = _flow(spark, base_dir)
+    return disclosure.disclosure_audit(f.kept, f.modules)
 
 
 # -- publication ----------------------------------------------------------------
@@ -165,6 +181,15 @@ def grouped_report_files(spark: SparkSession, base_dir: str, store_dir: str | No
     )
 
 
+def publish_all_reports(
+    spark: SparkSession, base_dir: str, store_dir: str | None = None, module: str | None = None, period: dt.date | None = None
+) -> DataFrame:
+    """Every report of every module and period, or of those given, written in one run; returns the rows of each sheet."""
+    from pricestats.plans import publishing
+
+    return publishing.publish_reports(_flow(spark, base_dir), _store(spark, "publication", store_dir), lambda df: _only(df, module, period))
+
+
 def group_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chained price index per product group from markets priced in successive periods."""
     f = _flow(spark, base_dir)
@@ -226,6 +251,19 @@ def four_period_review(
     return history.four_period_review(enriched, _only(history.latest_four_periods(enriched), None, report_period, "report_period"))
 
 
+def four_period_wide_tables(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The four-period review as three tables with a column for each slot, stored apart."""
+    from pricestats.operators import history
+    from pricestats.session import materialise
+
+    wide, store = materialise(history.four_period_wide_tables(four_period_review(spark, base_dir))), _store(spark, "four-periods", store_dir)
+    rows, run = wide.withColumnRenamed("report_period", "period"), store.new_run()
+    for name, stage in history.WIDE_TABLES.items():
+        store.write(rows.filter(F.col("table_name") == name), stage, run)
+    store.publish(rows.select("module", "period").distinct(), list(history.WIDE_TABLES.values()), run)
+    return wide
+
+
 def gap_candidates(spark: SparkSession, base_dir: str, module: str | None = None, period: dt.date | None = None) -> DataFrame:
     """Reviewed outliers to check against history, by default of all modules and periods."""
     from pricestats.operators import review
@@ -271,6 +309,18 @@ def gap_review_wide(spark: SparkSession, base_dir: str, store_dir: str | None =
     return wide
 
 
+def last_known_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last earlier price of the same series for every quote without a previous published price."""
+    from pricestats.operators import review
+    from pricestats.session import materialise
+
+    t, f = SurveyTables(spark, base_dir), _flow(spark, base_dir)
+    f = f.with_stage("clean", materialise(f.clean))
+    unpriced = compare.market_products(f.with_previous).filter("prev_sum IS NULL").select(*quality.QUOTE_CELL)
+    wanted = f.kept.join(f.modules.filter("gap_review").select("module"), "module", "left_semi").join(unpriced, quality.QUOTE_CELL, "left_semi")
+    return review.last_known_prices(wanted, f.clean, review.last_price_per_month(t.price_history))
+
+
 # -- thematic review ------------------------------------------------------------
 
 def _thematic_inputs(spark: SparkSession, base_dir: str):
@@ -566,6 +616,15 @@ def module_run_status(spark: SparkSession, base_dir: str, store_dir: str | None
     return run_status.run_status(t.run_stage_log, due_quotes(t.price_quotes, t.survey_modules))
 
 
+def replaced_run_cleanup(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stored runs that a later complete run has replaced, so that their tables can be
+    deleted: from the table of logged runs, or of the runs stored in ``store_dir``."""
+    from pricestats.operators import run_status
+
+    log = _store(spark, "", store_dir).logged() if store_dir else SurveyTables(spark, base_dir).run_stage_log
+    return run_status.replaced_runs(log)
+
+
 def history_append(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored four-period histories of all report periods, run in date order."""
     from pricestats.plans import rolling

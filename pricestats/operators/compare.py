@@ -109,9 +109,9 @@ def compare_cells(cells: DataFrame, modules: DataFrame, history: DataFrame | Non
     return with_previous(cells, modules, history).filter("published")
 
 
-def all_cell_comparison(cells: DataFrame, modules: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def compared_with_previous(with_prev: DataFrame) -> DataFrame:
     """Every cell, suppressed included, against the previous published cells."""
-    return with_previous(cells, modules, history).select(
+    return with_prev.select(
         "module", "period", "muni_code", "product_group", "product", "published", "n_quotes",
         "mean_price", F.col("prev_n").alias("prev_n_quotes"), "prev_mean", "change_pct", "trend",
     )

@@ -3,7 +3,7 @@ price history of the same series."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricestats.functions.numbers import pct_change
@@ -156,3 +156,25 @@ def gap_review_lines(wide: DataFrame) -> DataFrame:
         "module", "period", F.lit(None).cast("bigint").alias("place"), F.array_join(F.concat(F.array(*[quoted(F.lit(c)) for c in fixed]), names), ",").alias("line")
     )
     return heads.union(rows)
+
+
+def last_known_prices(quotes: DataFrame, clean: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Each of ``quotes`` with the last earlier price of its series, from the clean quotes or the history.
+
+    All prices of a series and date are reduced to one, quotes before the history
+    and the largest row id first.  The window then looks one date back, over one row
+    for each date; every period of ``quotes`` is among them, as they are clean quotes.
+    """
+    series = ["module", "series_id"]
+    known = clean.select(
+        "module", _series_of(clean).alias("series_id"), F.col("period").alias("date"), F.col("row_id"),
+        F.col("price").cast("double").alias("price"), F.lit("quotes").alias("kind"),
+    ).union(monthly.select(*series, "price_month", F.lit(None).cast("bigint"), F.col("price").cast("double"), F.lit("history")))
+    rank = F.struct((F.col("kind") == "quotes").alias("quoted"), "row_id")
+    known = known.groupBy(*series, "date").agg(F.max_by(F.struct("date", "price", "kind"), rank).alias("last"))
+    earlier = known.select(*series, F.col("date").alias("period"), F.lag("last").over(Window.partitionBy(*series).orderBy("date")).alias("ref"))
+    found = quotes.withColumn("series_id", _series_of(quotes)).join(earlier, [*series, "period"], "left")
+    return found.select(
+        "row_id", "module", "period", "series_id", "price", F.col("ref.date").alias("ref_month"), F.col("ref.price").alias("ref_price"),
+        F.col("ref.kind").alias("ref_source"), pct_change("price", "ref.price").alias("change_pct"),
+    )
