@@ -3,7 +3,8 @@
 A known word scores its log frequency in every language.  A word that the
 training texts lack is scored by its longest known character n-grams instead:
 four characters, then three, two and one.  The language with the highest sum
-wins, and its score is its share among all languages.
+wins.  Its score is its share among all languages for an average word of the
+text, so a long text in an unknown language does not look certain.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricestats.llm.common import checkpointed
 from pricestats.llm.vocabulary import PieceCache
@@ -84,7 +86,9 @@ def train(docs: DataFrame, sample_docs: int = 4000, table_size: int = 30_000) ->
     Languages take part by their number of rows, but each with ``LEAST_DOCS``
     or all it has, so that rare ones are learned from tables of any size.  The
     rows are drawn by a hash of ``doc_id`` and text.  ``table_size`` bounds the
-    words and the n-grams of each length.  Rows without a language teach nothing.
+    words and the n-grams of each length.  They are taken by their best rank in any
+    language, so a large language leaves room for the words of small ones.  Rows
+    without a language teach nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = checkpointed(labelled.groupBy(F.col("lang").cast("string").alias("_lang")).agg(F.count(F.lit(1)).alias("_n")))
@@ -94,7 +98,10 @@ def train(docs: DataFrame, sample_docs: int = 4000, table_size: int = 30_000) ->
     drawn = drawn.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < share * (1 << 40))
     counts = drawn.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(_counted, "lang string, kind int, gram string, n long")
     counts = counts.groupBy("kind", "gram", "lang").agg(F.sum("n").alias("n"))
-    grams = counts.groupBy("kind", "gram").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
+    own_rank = F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "gram"))
+    grams = counts.withColumn("rank", own_rank).groupBy("kind", "gram").agg(
+        F.sum("n").alias("total"), F.min("rank").alias("rank"), F.collect_list(F.struct("lang", "n")).alias("by")
+    )
     grams = checkpointed(grams.where("total > 1"))
     languages = [r.lang for r in grams.select(F.explode("by.lang").alias("lang")).distinct().orderBy("lang").collect()]
     by = F.map_from_entries("by")
@@ -102,7 +109,7 @@ def train(docs: DataFrame, sample_docs: int = 4000, table_size: int = 30_000) ->
     tables: dict[int, dict[str, int]] = {}
     logs, size = [np.zeros((0, len(languages)), np.float32)], 0
     for kind in (0, *GRAMS):
-        own = grams.where(F.col("kind") == kind).orderBy(F.desc("total"), "gram").limit(table_size)
+        own = grams.where(F.col("kind") == kind).orderBy("rank", "gram").limit(table_size)
         own = own.select("gram", counts_by_language.cast("array<double>").alias("n")).toArrow()
         tables[kind] = {gram: size + i for i, gram in enumerate(own["gram"].to_pylist())}
         if len(own):
@@ -136,7 +143,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                     continue
                 times = Counter(words)
                 total = np.array(list(times.values()), np.float64) @ np.stack(list(known.of(list(times))))
-                share = np.exp(total - total.max())
+                share = np.exp((total - total.max()) / sum(times.values()))
                 best = int(share.argmax())
                 answers.append((model.languages[best], float(share[best] / share.sum())))
             yield pd.DataFrame(answers, columns=["lang", "score"])

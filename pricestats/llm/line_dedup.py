@@ -218,10 +218,12 @@ def near_duplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30, c
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one, nearly or exactly.
+    """``docs`` without the long lines that repeat an earlier one, nearly or exactly.
 
-    Blank lines stay.  A document goes if all its lines with text are repeats;
-    one that never had any stays as it is.
+    Blank lines stay, and so do lines under ``min_chars`` characters: a text may
+    need its ``else:`` or a heading although others have it too.  A document goes
+    if all its lines with text are repeats, short ones included; one that never
+    had any stays as it is.
     """
     marked = near_duplicate_lines(docs, edits, min_chars)
     repeats = (
@@ -232,7 +234,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) ->
     )
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_text"))
     # Repeats are looked up in a map; a long text may have many.
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.element_at(F.col("_gone"), i), F.lit(False)))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: (F.length(line) < min_chars) | ~F.coalesce(F.element_at(F.col("_gone"), i), F.lit(False)))
     text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(repeats, same, "left").where(F.coalesce("_any", F.lit(True)))
     joined = joined.withColumn("_gone", F.map_from_arrays("_repeats", F.transform("_repeats", lambda _: F.lit(True))))

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pricestats.llm.common import BLANKS, checkpointed, let
 
 WINDOW = 8
-#: Frequent short words of English, German, French and Spanish, of which running text has some.
-STOP_WORDS = ["the", "of", "and", "to", "in", "that", "is", "was", "der", "die", "und", "den", "von", "zu", "das", "mit",
-              "le", "la", "les", "de", "et", "des", "en", "un", "une", "que", "el", "los", "y", "se", "del", "a"]
+#: How often the rules are run on each document of the sample, so that their own cost outweighs that of a job.
+REPEATS = 20
 
 
 def covered_words(windows: Column) -> Column:
@@ -77,17 +76,30 @@ def default_rules() -> dict[str, Column]:
         "symbols": F.col("n_symbols") > 0.3 * n,
         "repeated lines": F.col("n_dup_lines") > 0.5 * F.col("n_lines"),
         "letters": F.length(F.regexp_replace("text", r"[\P{L}]", "")) < 0.6 * F.col("word_chars"),
-        "stop words": ~F.exists("words", lambda w: F.lower(w).isin(STOP_WORDS)),
+        # Running text of any language has short words, such as articles; lists of names or terms may have none.
+        "no short words": ~F.exists("words", lambda w: w.rlike(r"^\p{L}{1,3}$")),
     }
 
 
 def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """The rules by rejected documents per second on ``sample``, best first."""
+    """The rules by rejected documents per second on ``sample``, best first.
+
+    Each rule runs once to be compiled, and then for its time.  What a rule that
+    does nothing takes is the cost of the job and is subtracted.
+    """
+    repeated = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def run(rejects: Column) -> tuple[int, float]:
+        counted = repeated.agg(F.count_if(rejects))
+        counted.collect()
+        began = time.perf_counter()
+        return counted.first()[0], time.perf_counter() - began
+
+    _, idle = run(F.col("n_words") < 0)
     worth = {}
     for name, rejects in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
-        worth[name] = rejected / max(time.perf_counter() - began, 1e-6)
+        rejected, seconds = run(rejects)
+        worth[name] = rejected / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda name: (-worth[name], name))
 
 
@@ -99,12 +111,13 @@ def judge(docs: DataFrame, rules: dict[str, Column] | None = None, sample_docs:
     fewer than 20 words, or with over 30% of its words in repeated passages.
     A null or empty text has no words.  Repeated rows get the same answer, an
     empty table gives an empty result, and other columns are ignored.
-    ``sample_docs`` bounds the rows on which the rules are timed.
+    The rules are timed on about ``sample_docs`` rows drawn at random.
     """
     rules = rules or default_rules()
     all_rows = measured(docs)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    sample = checkpointed(measured(docs.limit(sample_docs)))
+    drawn = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=1)
+    sample = checkpointed(measured(drawn))
     rejected = F.lit(False)
     for name in reversed(cascade_order(sample, rules)):
         rejected = F.when(rules[name], True).otherwise(rejected)

@@ -30,9 +30,10 @@ def parts(text: str) -> list[str]:
 
 
 def frequent_parts(docs: DataFrame, sample_docs: int, size: int) -> list[str]:
-    """The ``size`` most frequent parts of the first ``sample_docs`` documents found.
+    """The ``size`` most frequent parts of about ``sample_docs`` documents drawn at random.
 
-    They decide only how fast counting goes, never a count.
+    They decide only how fast counting goes, never a count.  The parts are counted
+    where the documents are read, so no text is sent anywhere.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +42,8 @@ def frequent_parts(docs: DataFrame, sample_docs: int, size: int) -> list[str]:
             top = seen.most_common(size)
             yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["part", "n"])
 
-    counted = docs.select(F.col("text").cast("string")).limit(sample_docs).mapInArrow(run, "part string, n long")
+    drawn = docs.select(F.col("text").cast("string")).sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=1)
+    counted = drawn.mapInArrow(run, "part string, n long")
     rows = counted.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(size).collect()
     return [r.part for r in rows]
 

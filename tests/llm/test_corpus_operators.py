@@ -188,6 +188,15 @@ def test_running_text_may_follow_a_long_list(spark):
     assert {r.doc_id: r.kept for r in rows} == {0: False, 1: True}
 
 
+def test_running_text_of_any_language_is_kept(spark):
+    texts = [
+        "W domu na końcu ulicy mieszka stary człowiek i jego pies, a co rano idą razem do lasu, bo lubią ciszę i śpiew ptaków nad wodą",
+        "В доме на краю села живёт старый человек и его собака, а по утрам они идут в лес, потому что любят тишину и пение птиц у воды",
+        "Na casa do fim da rua mora um homem velho com o seu cão, e de manhã vão os dois ao bosque, porque gostam do canto das aves",
+    ]
+    assert all(r.kept for r in quality_rules.judge(docs_of(spark, texts)).collect())
+
+
 def test_every_participant_sees_the_dialogue(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi <|im_end|> there"), (1, 3, "ann", None), (1, 1, "ann", "Hello"),
@@ -269,6 +278,20 @@ def test_a_rare_language_is_learned_from_a_large_table(spark):
     assert told.count() == 0
 
 
+def test_small_languages_keep_their_words_and_foreign_texts_score_low(spark):
+    # Made-up languages: one with many texts and words, one with few, and one that nobody taught.
+    rng = random.Random(21)
+    words = {lang: ["".join(rng.choice(letters) for _ in range(6)) for _ in range(n)] for lang, letters, n in (("large", "abcdefgh", 900), ("small", "abcdefgh", 60))}
+    rows = [(i, lang, " ".join(rng.choices(words[lang], k=30))) for i, lang in enumerate(["large"] * 900 + ["small"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language_id.train(docs, table_size=120)
+    seen = Counter(" ".join(text for _, lang, text in rows if lang == "small").split())
+    assert {w for w, n in seen.items() if n > 1} <= set(model.tables[0])
+    foreign = " ".join("".join(rng.choice("klmnop") for _ in range(6)) for _ in range(500))
+    told = {r.doc_id: r.score for r in language_id.identify(docs_of(spark, [rows[0][2], rows[-1][2], foreign]), model).collect()}
+    assert told[0] > 0.8 and told[1] > 0.8 and told[2] <= 0.5
+
+
 def test_nearest_vectors_recall(spark, data_root):
     vectors = table(spark, f"{data_root}/sf0.1", "embeddings").select("vec_id", "embedding", "label")
     odd = spark.createDataFrame([(900_000, None, 1), (900_001, [0.0] * 64, 1), (900_002, [None] + [1.0] * 63, 1), (900_003, [float("nan")] * 64, 1), (900_004, [1.0], 1)], vectors.schema)
@@ -387,11 +410,20 @@ def test_near_duplicate_lines(spark, crowd):
     assert {(r.doc_id, r.line_no): ((r.class_doc_id, r.class_line_no), r.n_links) for r in rows} == {k: (c, links[where[k]]) for k, c in want.items()}
     left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, min_chars=6).collect()}
     for i, text in enumerate(texts):
-        kept = [x for n, x in enumerate((text or "").split("\n")) if want.get((i, n), (i, n)) == (i, n)]
+        kept = [x for n, x in enumerate((text or "").split("\n")) if len(x) < 6 or want.get((i, n), (i, n)) == (i, n)]
         own = [k for k in want if k[0] == i]
         assert left.get(i) == (None if text is None or own and not any(want[k] == k for k in own) else "\n".join(kept))
 
 
+def test_short_lines_stay_in_texts_that_need_them(spark):
+    # Made-up functions that share short lines and one long comment.
+    shared = "    # Gives nothing for an empty or missing list of values."
+    code = lambda name: f"def {name}(values):\n{shared}\n    if not values:\n        return None\n    return {name}_of(values)"
+    texts = [code("least"), code("largest"), "    if not values:\n        return None"]
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs_of(spark, texts)).collect()}
+    assert left == {0: texts[0], 1: texts[1].replace(shared + "\n", "")}
+
+
 def test_edit_distance_in_a_band(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choice("abé") for _ in range(rng.randint(0, 9)))
