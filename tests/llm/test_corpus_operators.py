@@ -309,6 +309,27 @@ def test_nearest_vectors_recall(spark, data_root):
     assert {r.query_id for r in rows} == set(ids[ids % 100 == 0].tolist()) and hits >= 0.93 * total
 
 
+@pytest.mark.parametrize("spread", ["far from zero", "of many lengths", "in clusters"])
+def test_nearest_vectors_are_all_found_however_they_are_spread(spark, spread):
+    rng = np.random.default_rng(3)  # made-up vectors
+    matrix = rng.standard_normal((1500, 24))
+    if spread == "far from zero":
+        matrix = matrix * 0.01 + 50
+    elif spread == "of many lengths":
+        matrix = matrix * rng.lognormal(0, 2, (1500, 1))
+    else:
+        matrix = matrix * 0.05 + rng.standard_normal((30, 24))[rng.integers(30, size=1500)] + 3
+    matrix[700:720] = matrix[40]
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(matrix.tolist())], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), shard=800).collect()}
+    want = {}
+    for q in range(0, 1500, 20):
+        far = np.sqrt(((matrix - matrix[q]) ** 2).sum(axis=1))
+        near = [i for i in np.lexsort((np.arange(1500), far)) if i != q][:10]
+        want |= {(q, n): (i, far[i]) for n, i in enumerate(near, 1)}
+    assert got == want
+
+
 def test_mix_follows_the_weights(spark):
     weights, block = {"a": 0.5, "b": 0.3, "c": 0.2}, 4
     rows = [(i, s) for s, n in (("a", 900), ("b", 2000), ("c", 300), (None, 0)) for i in range(n)]
