@@ -91,12 +91,12 @@ def quote_cv_annotation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cell_dispersion_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, range, mean and CV per cell and CPC."""
-    return quality.cell_dispersion_report(_flow(spark, base_dir).kept)
+    return quality.cell_dispersion_report(_flow(spark, base_dir).kept_with("dept_name", "muni_name"))
 
 
 def high_dispersion_alert(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
     """Dispersion rows with CV above the threshold."""
-    return quality.high_dispersion_alert(quality.cell_dispersion_report(_flow(spark, base_dir).kept), threshold)
+    return quality.high_dispersion_alert(quality.cell_dispersion_report(_flow(spark, base_dir).kept_with("dept_name", "muni_name")), threshold)
 
 
 def outlier_review_codes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def disclosure_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     from pricestats.operators import disclosure
 
     f = _flow(spark, base_dir)
-    return disclosure.disclosure_audit(f.kept, f.modules)
+    return disclosure.disclosure_audit(f.kept_with("source"), f.modules)
 
 
 # -- publication ----------------------------------------------------------------
@@ -314,9 +314,9 @@ def last_known_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     from pricestats.operators import review
     from pricestats.session import materialise
 
-    t, f = SurveyTables(spark, base_dir), _flow(spark, base_dir)
-    f = f.with_stage("clean", materialise(f.clean))
-    unpriced = compare.market_products(f.with_previous).filter("prev_sum IS NULL").select(*quality.QUOTE_CELL)
+    t, f = SurveyTables(spark, base_dir), _flow(spark, base_dir).storing("clean")
+    f = f.with_stage("kept", materialise(f.kept_with("source", "article", "brand", "registry", "unit_spec")), clean=f.clean)
+    unpriced = materialise(compare.market_products(f.with_previous).filter("prev_sum IS NULL").select(*quality.QUOTE_CELL))
     wanted = f.kept.join(f.modules.filter("gap_review").select("module"), "module", "left_semi").join(unpriced, quality.QUOTE_CELL, "left_semi")
     return review.last_known_prices(wanted, f.clean, review.last_price_per_month(t.price_history))
 
@@ -510,16 +510,18 @@ def reconcile_cells_vs_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
 def outlet_gap_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per outlet, kept quotes without a previous published price."""
     from pricestats.operators import monitoring
+    from pricestats.session import materialise
 
     f = _flow(spark, base_dir)
-    return monitoring.outlet_gap_rates(f.review_codes, f.kept)
+    f = f.with_stage("kept", materialise(f.kept_with("source")))
+    return monitoring.outlet_gap_rates(quality.outlier_review_codes(f.kept, compare.market_products(f.with_previous), ["source"]))
 
 
 def dispersion_top_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten most dispersed cells per module and period."""
     from pricestats.operators import monitoring
 
-    return monitoring.dispersion_top_cells(quality.cell_dispersion_report(_flow(spark, base_dir).kept))
+    return monitoring.dispersion_top_cells(quality.cell_dispersion_report(_flow(spark, base_dir).kept_with("dept_name", "muni_name")))
 
 
 def change_band_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,9 +27,12 @@ def modal_cpc(kept: DataFrame, by: tuple[str, ...] = ("module", "period", "produ
     return counts.groupBy(*by).agg(best.alias("b")).select(*by, "b.cpc", F.col("b.n").alias("n_quotes"))
 
 
-def cell_averages(kept: DataFrame, modules: DataFrame) -> DataFrame:
+def cell_averages(kept: DataFrame, modules: DataFrame, geography: DataFrame | None = None) -> DataFrame:
     """Per cell: count, exact sum, mean, range, modal CPC and published flag.
 
+    The names of department and municipality come from the quotes or, if
+    ``geography`` is given, from it: then the quotes needn't carry them.
+
     One chain, no branch that re-reads the quotes:
 
     1. quotes are aggregated per cell and CPC (partial aggregation, so a
@@ -41,7 +44,8 @@ def cell_averages(kept: DataFrame, modules: DataFrame) -> DataFrame:
        (module, period, product) already clusters every cell, so this step
        needs no further exchange.
     """
-    fine = kept.groupBy(*CELL_KEY, *GEO_COLUMNS, "cpc").agg(
+    names = GEO_COLUMNS if geography is None else []
+    fine = kept.groupBy(*CELL_KEY, *names, "cpc").agg(
         F.count("*").alias("n"),
         F.sum("price").alias("s"),
         F.min("price").alias("lo"),
@@ -55,12 +59,14 @@ def cell_averages(kept: DataFrame, modules: DataFrame) -> DataFrame:
     # The modal CPC is one value per product, so it joins the grouping key
     # rather than being aggregated: every buffer stays fixed-width and the
     # step runs as a hash aggregate.
-    cells = fine.groupBy(*CELL_KEY, *GEO_COLUMNS, F.col("modal_cpc").alias("cpc")).agg(
+    cells = fine.groupBy(*CELL_KEY, *names, F.col("modal_cpc").alias("cpc")).agg(
         F.sum("n").alias("n_quotes"),
         F.sum("s").cast("decimal(28,4)").alias("price_sum"),
         F.min("lo").alias("min_price"),
         F.max("hi").alias("max_price"),
     )
+    if geography is not None:
+        cells = cells.join(geography, "muni_code", "left")
     min_n = modules.select("module", "min_n")
     return cells.join(min_n, "module", "left").select(
         *CELL_COLUMNS[:8], "cpc", "n_quotes", "price_sum",

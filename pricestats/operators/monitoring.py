@@ -11,11 +11,12 @@ from pricestats.operators import ranking
 from pricestats.operators.compare import change_band
 
 
-def outlet_gap_rates(review_codes: DataFrame, kept: DataFrame) -> DataFrame:
-    """Per outlet: kept quotes, those without a previous price, those flagged."""
-    k = kept.select("row_id", "source")
-    df = review_codes.join(k, "row_id")
-    return df.groupBy("module", "period", "muni_code", "source").agg(
+def outlet_gap_rates(review_codes: DataFrame) -> DataFrame:
+    """Per outlet: kept quotes, those without a previous price, those flagged.
+
+    ``review_codes`` has the ``source`` of every quote.
+    """
+    return review_codes.groupBy("module", "period", "muni_code", "source").agg(
         F.count("*").alias("n_quotes"),
         F.count_if(F.col("review_code") == 2).alias("n_no_prev"),
         F.count_if(F.col("review_code").isin(1, 3)).alias("n_flagged"),
@@ -98,7 +99,7 @@ def late_quote_impact(on_time_cells: DataFrame, all_cells: DataFrame) -> DataFra
     )
 
 
-def on_time_quotes(raw: DataFrame, cutoff_days: int = 45) -> DataFrame:
-    """Raw quotes loaded before midnight of period + ``cutoff_days`` days."""
+def on_time_quotes(quotes: DataFrame, cutoff_days: int = 45) -> DataFrame:
+    """Quotes loaded before midnight of period + ``cutoff_days`` days."""
     cutoff = F.date_add("period", cutoff_days).cast("timestamp")
-    return raw.filter(F.col("loaded_at") < cutoff)
+    return quotes.filter(F.col("loaded_at") < cutoff)

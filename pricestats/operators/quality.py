@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricestats.functions import numbers as N
@@ -16,32 +16,36 @@ DUPLICATE_KEY = [
     "registry", "unit_spec", "characteristic", "price",
 ]
 
+def quote_digest() -> dict[str, Column]:
+    """Two hashes, 128 bits in all, that tell duplicate keys apart in place of their texts.
+
+    A hash passes over nulls, so which parts are null is hashed as well.
+    """
+    parts = [*[F.col(c).isNull() for c in DUPLICATE_KEY], *DUPLICATE_KEY]
+    return {"_digest_1": F.xxhash64(*parts), "_digest_2": F.xxhash64(F.lit(1), *parts)}
+
+
 # A market cell for dispersion and outlier checks.  Enriched quotes always have
 # these values (the lookups require them), so plain equi-joins apply.
 QUOTE_CELL = ["module", "period", "muni_code", "product"]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def mark_duplicates(enriched: DataFrame) -> DataFrame:
     """Every enriched quote with ``kept_row_id`` (smallest row id of its key
     group) and ``is_duplicate``.
 
     The smallest row id per key is an aggregate, combined map-side before the
     shuffle, so a key repeated on a large share of the rows does not pile up in
-    one task; the join back is a plain equi-join that adaptive execution can
-    split when one key is hot.
+    one task.  Only keys with several rows are joined back, by their digest, with
+    a plain equi-join that adaptive execution can split when one key is hot.
     """
-    firsts = enriched.groupBy(*DUPLICATE_KEY).agg(F.min("row_id").alias("kept_row_id"))
-    q = enriched.alias("q")
-    f = firsts.alias("f")
-    joined = q.join(f, _null_safe_on(q, f, DUPLICATE_KEY), "left")
-    return joined.select(
-        *[F.col(f"q.{c}") for c in enriched.columns],
-        F.col("f.kept_row_id"),
-        (F.col("q.row_id") != F.col("f.kept_row_id")).alias("is_duplicate"),
+    digest = quote_digest()
+    firsts = enriched.select("row_id", *[v.alias(k) for k, v in digest.items()]).groupBy(*digest).agg(
+        F.min("row_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    joined = enriched.withColumns(digest).join(firsts.filter("_n > 1").drop("_n"), list(digest), "left")
+    return joined.withColumn("kept_row_id", F.coalesce("_first", "row_id")).select(
+        *enriched.columns, "kept_row_id", (F.col("row_id") != F.col("kept_row_id")).alias("is_duplicate")
     )
 
 
@@ -49,9 +53,13 @@ def mark_duplicates(enriched: DataFrame) -> DataFrame:
 PER_ROW_COLUMNS = ["row_id", "loaded_at"]
 
 
-def kept_quotes(enriched: DataFrame) -> DataFrame:
+def kept_quotes(enriched: DataFrame, columns: Sequence[str] | None = None, *more: Column) -> DataFrame:
     """One quote per duplicate key: the row with the smallest row id.
 
+    It has all columns of ``enriched``, or only ``columns``: then a digest stands for
+    the texts of the duplicate key, which are far longer than what most steps need.
+    ``more`` are aggregates over all copies of the quote.
+
     Every other column of an enriched quote except ``row_id`` and
     ``loaded_at`` is computed from the duplicate key (geography from the
     municipality, pack fields and article key from the key parts and module,
@@ -61,11 +69,15 @@ def kept_quotes(enriched: DataFrame) -> DataFrame:
     buffers, combined map-side, so a key repeated on a large share of the rows
     is reduced before the shuffle and the quotes are read once.
     """
-    carried = [c for c in enriched.columns if c not in PER_ROW_COLUMNS]
+    wanted = enriched.columns if columns is None else list(dict.fromkeys(columns))
+    carried = [c for c in wanted if c not in PER_ROW_COLUMNS]
+    digest = {} if columns is None else quote_digest()
     aggs = [F.min("row_id").alias("row_id")]
-    if "loaded_at" in enriched.columns:
+    if "loaded_at" in wanted:
         aggs.append(F.min_by("loaded_at", "row_id").alias("loaded_at"))
-    return enriched.groupBy(*carried).agg(*aggs).select(*enriched.columns)
+    kept = enriched.withColumns(digest) if digest else enriched
+    kept = kept.groupBy(*digest, *carried).agg(*aggs, *more)
+    return kept.select(*wanted, *kept.columns[len(digest) + len(carried) + len(aggs) :])
 
 
 def cv_expr(price="price"):
@@ -84,11 +96,14 @@ def quote_cell_stats(kept: DataFrame) -> DataFrame:
     )
 
 
-def quote_cv_annotation(kept: DataFrame) -> DataFrame:
-    """Each kept quote with its cell's quote count and CV (no rows added)."""
+def quote_cv_annotation(kept: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Each kept quote with its cell's quote count and CV (no rows added).
+
+    ``carried`` names further columns to keep.
+    """
     stats = quote_cell_stats(kept)
     return kept.join(stats, QUOTE_CELL, "left").select(
-        "row_id", "module", "period", "muni_code", "product", "n_cell", "cv"
+        "row_id", "module", "period", "muni_code", "product", "n_cell", "cv", *carried
     )
 
 
@@ -134,7 +149,7 @@ def review_code(num, den, prev_sum) -> F.Column:
     ).cast("int")
 
 
-def outlier_review_codes(kept: DataFrame, market_products: DataFrame) -> DataFrame:
+def outlier_review_codes(kept: DataFrame, market_products: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each kept quote with its cell mean, previous published mean and review code.
 
     ``market_products`` has one row per (module, period, muni_code, product)
@@ -142,7 +157,7 @@ def outlier_review_codes(kept: DataFrame, market_products: DataFrame) -> DataFra
     of the previous published cells (``prev_sum``, ``prev_n``).  The codes are
     decided once per market and product and joined to the quotes; adaptive
     execution broadcasts that table when it is small and splits a hot key
-    otherwise.
+    otherwise.  ``carried`` names further columns of the quotes to keep.
     """
     num, den = N.change_terms("cell_sum", "n_cell", "prev_sum", "prev_n")
     cells = market_products.select(
@@ -153,5 +168,5 @@ def outlier_review_codes(kept: DataFrame, market_products: DataFrame) -> DataFra
     ).withColumn("change_pct", N.pct_change("cell_mean", "prev_mean"))
     return kept.join(cells, QUOTE_CELL, "left").select(
         "row_id", "module", "period", "muni_code", "product",
-        "cell_mean", "prev_mean", "change_pct", "review_code",
+        "cell_mean", "prev_mean", "change_pct", "review_code", *carried,
     )

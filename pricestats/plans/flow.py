@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricestats.operators import aggregate, clean, compare, enrich, quality
+from pricestats.session import materialise
 from pricestats.sources.tables import SurveyTables
 
 
@@ -30,6 +31,10 @@ def due_quotes(raw: DataFrame, modules: DataFrame) -> DataFrame:
                     "left_semi")
 
 
+#: What cells and review codes need of a kept quote.
+KEPT_COLUMNS = ["row_id", *aggregate.CELL_KEY, "cpc", "price"]
+
+
 class SurveyFlow:
     """All stages of the survey flow over one raw-quote table."""
 
@@ -68,6 +73,10 @@ class SurveyFlow:
         flow.__dict__.update(more)
         return flow
 
+    def storing(self, name: str) -> "SurveyFlow":
+        """The same flow with a stored copy of stage ``name``, for queries that use it more than once."""
+        return self.with_stage(name, materialise(getattr(self, name)))
+
     @cached_property
     def tagged(self) -> DataFrame:
         return clean.tag_raw_quotes(self.raw, self.modules)
@@ -100,11 +109,15 @@ class SurveyFlow:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return quality.kept_quotes(self.enriched)
+        return self.kept_with()
+
+    def kept_with(self, *columns: str) -> DataFrame:
+        """The kept quotes with further ``columns`` of the enriched ones."""
+        return quality.kept_quotes(self.enriched, [*KEPT_COLUMNS, *columns])
 
     @cached_property
     def cells(self) -> DataFrame:
-        return aggregate.cell_averages(self.kept, self.modules)
+        return aggregate.cell_averages(self.kept, self.modules, enrich.geography_lookup(self.municipalities))
 
     @cached_property
     def with_previous(self) -> DataFrame:
