@@ -654,12 +654,14 @@ def incremental_clean_quotes(spark: SparkSession, base_dir: str, runs: int = 4,
 
 
 def _replay(spark: SparkSession, base_dir: str, name: str, slices: int):
+    """The quotes as a stream of about ``slices`` batches, however many files hold them."""
     from pricestats.streaming import landing
 
     t = SurveyTables(spark, base_dir)
     root = _store(spark, name, None).root
-    landing.stage_arrivals(t.price_quotes, f"{root}/landing", slices)
-    return t, root, landing.quote_stream(spark, f"{root}/landing", files_per_trigger=2)
+    folders = landing.stage_arrivals(t.price_quotes, f"{root}/landing", slices)
+    files = len(spark.read.parquet(*folders).inputFiles())
+    return t, root, landing.quote_stream(spark, f"{root}/landing", files_per_trigger=max(1, -(-files // slices)))
 
 
 def streaming_cell_averages(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
