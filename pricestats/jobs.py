@@ -328,8 +328,7 @@ def _thematic_inputs(spark: SparkSession, base_dir: str):
     from pricestats.plans.calendar import due_periods
 
     f = _flow(spark, base_dir)
-    prev_range = thematic.previous_national_range(f.cells, f.modules, due_periods(f.modules, f.raw))
-    return f, prev_range
+    return f, thematic.previous_national_range(f.cells, f.modules, due_periods(f.modules, f.raw))
 
 
 def multi_level_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -349,26 +348,30 @@ def price_band_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quotes of thematic modules outside the previous national band."""
     from pricestats.operators import thematic
 
-    f, prev_range = _thematic_inputs(spark, base_dir)
-    return thematic.price_band_flags(thematic.thematic_quotes(f.enriched, f.modules), prev_range)
+    quotes, prev_range = _thematic_quotes(spark, base_dir)
+    return thematic.price_band_flags(quotes, prev_range)
 
 
-def thematic_review(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quotes of thematic modules with benchmarks, range, flag and deviations.
+def _thematic_quotes(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The enriched quotes of the thematic modules and their previous national range.
 
-    The enriched quotes of the thematic modules are materialised once; the
-    benchmarks, the cells behind the previous national range and the output
-    rows are all computed from them, so the raw quotes are read once.
+    Both are stored, so the raw quotes are cleaned once, and the range, one row
+    for each product and period, can be sent to the quotes.
     """
     from pricestats.operators import thematic
     from pricestats.plans.calendar import due_periods
     from pricestats.session import materialise
 
     f = _flow(spark, base_dir)
-    quotes = materialise(thematic.thematic_quotes(f.enriched, f.modules))
-    cells = aggregate.cell_averages(quality.kept_quotes(quotes), f.modules)
-    prev_range = thematic.previous_national_range(cells, f.modules, due_periods(f.modules, f.raw))
-    return thematic.thematic_review(quotes, prev_range)
+    f = f.with_stage("enriched", materialise(thematic.thematic_quotes(f.enriched, f.modules)))
+    return f.enriched, materialise(thematic.previous_national_range(f.cells, f.modules, due_periods(f.modules, f.raw)))
+
+
+def thematic_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quotes of thematic modules with benchmarks, range, flag and deviations."""
+    from pricestats.operators import thematic
+
+    return thematic.thematic_review(*_thematic_quotes(spark, base_dir))
 
 
 # -- catalogs ---------------------------------------------------------------------
