@@ -552,10 +552,14 @@ def approx_market_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_quote_impact(spark: SparkSession, base_dir: str, cutoff_days: int = 45) -> DataFrame:
     """Cells that change when quotes loaded after the cut-off are included."""
     from pricestats.operators import monitoring
+    from pricestats.plans.flow import KEPT_COLUMNS
+    from pricestats.session import materialise
 
     f = _flow(spark, base_dir)
-    on_time = f.with_raw(monitoring.on_time_quotes(f.raw, cutoff_days))
-    return monitoring.late_quote_impact(on_time.cells, f.cells)
+    # All copies of a quote share its cell and price, so it is on time if one of them is.
+    kept = materialise(quality.kept_quotes(f.enriched, KEPT_COLUMNS, F.min("loaded_at").alias("loaded_at")))
+    on_time = f.with_stage("kept", monitoring.on_time_quotes(kept, cutoff_days))
+    return monitoring.late_quote_impact(on_time.cells, f.with_stage("kept", kept).cells)
 
 
 def survey_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
