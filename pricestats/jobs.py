@@ -136,7 +136,7 @@ def dropped_markets(spark: SparkSession, base_dir: str) -> DataFrame:
     from pricestats.operators import dropped, enrich
     from pricestats.plans.flow import due_quotes
 
-    f = _flow(spark, base_dir)
+    f = _flow(spark, base_dir).storing("cells")
     refused = f.tagged.filter(F.col("reject_reason").isNotNull())
     refused = enrich.enrich_quotes(enrich.match_lookups(refused, f.municipalities, f.group_catalog, f.product_catalog))
     return dropped.dropped_markets(f.cells, refused, due_quotes(f.raw, f.modules), f.modules)
