@@ -86,7 +86,7 @@ def deduplicate_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quote_cv_annotation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept quotes with their cell's quote count and CV."""
-    return quality.quote_cv_annotation(_flow(spark, base_dir).kept)
+    return quality.quote_cv_annotation(_flow(spark, base_dir).storing("kept").kept)
 
 
 def cell_dispersion_report(spark: SparkSession, base_dir: str) -> DataFrame:
