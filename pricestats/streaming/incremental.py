@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestats.operators import clean as clean_ops
+from pricestats.session import materialise
 from pricestats.sources.store import StageStore
 
 WATERMARK = "_load_watermark"
@@ -42,7 +43,6 @@ class IncrementalCleanLoader:
             batch = batch.filter(F.col("loaded_at") > F.lit(wm))
         if until is not None:
             batch = batch.filter(F.col("loaded_at") <= F.lit(until))
-        batch = batch.checkpoint()
         n = batch.count()
         if n == 0:
             return 0
@@ -52,11 +52,10 @@ class IncrementalCleanLoader:
         if existing is None:
             merged = cleaned
         else:
-            ids = batch.select("row_id")
-            touched = touched.unionByName(
-                existing.join(ids, "row_id", "left_semi").select("module", "period")
-            ).distinct()
-            kept = existing.join(touched, ["module", "period"], "left_semi").join(ids, "row_id", "left_anti")
+            # Few quotes come again and few periods are touched: stored, they are sent to the clean quotes.
+            again = materialise(existing.join(batch.select("row_id"), "row_id", "left_semi").select("row_id", "module", "period"))
+            touched = materialise(touched.unionByName(again.select("module", "period")).distinct())
+            kept = existing.join(touched, ["module", "period"], "left_semi").join(again, "row_id", "left_anti")
             merged = kept.select(*cleaned.columns).unionByName(cleaned)
         run = self.store.new_run()
         self.store.write(merged, self.table, run)
