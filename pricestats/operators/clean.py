@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricestats.functions.text import (
-    blank_to_na,
     clean_registry,
     cut_at_dot,
     pad_code,
@@ -47,6 +46,15 @@ def status_ok(c: str | Column) -> Column:
     return F.coalesce(upper_trim(c).isin(*ACCEPTED_STATUSES), F.lit(False))
 
 
+#: The trimmed fields that the key is built from, by their raw names.
+KEY_PARTS = {c: f"_key_{c}" for c in ("article", "brand", "unit_spec", "characteristic", "registry")}
+
+
+def with_key_parts(df: DataFrame) -> DataFrame:
+    """``df`` with the trimmed fields of the key as columns of their own."""
+    return df.withColumns({name: clean_registry(c) if c == "registry" else utrim(c) for c, name in KEY_PARTS.items()})
+
+
 def with_article_key(df: DataFrame) -> DataFrame:
     """``df``, with the columns of raw quotes and ``key_mode``, plus ``article_key``.
 
@@ -56,19 +64,20 @@ def with_article_key(df: DataFrame) -> DataFrame:
     * ``characteristic``: article and characteristic, a null characteristic
       giving 'NAN'; a null article gives a null key.
 
-    Parts are trimmed and upper-cased and joined by '_'.  Each is a column of
-    its own first, so that it is computed once however often the key uses it.
+    Parts are trimmed and joined by '_', and the whole key is upper-cased once.
     """
-    parts = {f"_key_{c}": utrim(c) for c in ("article", "brand", "unit_spec", "characteristic")}
-    parts["_key_registry"] = clean_registry("registry")
-    df = df.withColumns(parts).withColumns({c: upper_one_to_one(F.col(c)) for c in parts})
-    a, b, u, ch, r = (F.col(c) for c in parts)
+    return _join_key(with_key_parts(df)).drop(*KEY_PARTS.values())
+
+
+def _join_key(df: DataFrame) -> DataFrame:
+    a, b, u, ch, r = (F.col(c) for c in KEY_PARTS.values())
+    part = lambda c: F.when(F.upper(c).isin("", "NAN", "NONE"), F.lit("NA")).otherwise(F.coalesce(c, F.lit("NA")))
     by_unit = F.concat(F.coalesce(a, F.lit("")), F.lit("_"), F.coalesce(u, F.lit("")))
-    by_brand = F.concat_ws("_", blank_to_na(a), blank_to_na(b), blank_to_na(r), blank_to_na(u))
-    by_characteristic = F.when(a.isNotNull(), F.concat(a, F.lit("_"), F.coalesce(ch, F.lit("NAN"))))
+    by_brand = F.concat_ws("_", *[part(c) for c in (a, b, r, u)])
+    by_characteristic = F.concat(a, F.lit("_"), F.coalesce(ch, F.lit("NAN")))
     mode = F.col("key_mode")
     key = F.when(mode == "unit", by_unit).when(mode == "brand_registry_unit", by_brand).when(mode == "characteristic", by_characteristic)
-    return df.withColumn("article_key", key).drop(*parts)
+    return df.withColumn("article_key", key).withColumn("article_key", upper_one_to_one(F.col("article_key")))
 
 
 def with_module_settings(raw: DataFrame, modules: DataFrame) -> DataFrame:
@@ -83,20 +92,26 @@ def tag_raw_quotes(raw: DataFrame, modules: DataFrame, carried: Sequence[str] =
 
     ``reject_reason`` is null for a quote that passes both tests.  ``carried``
     names further columns to keep.
+
+    What needs no module settings is cleaned before these are joined.  In one step
+    with the rest it would be more code than the JVM compiles, and run far slower.
     """
-    df = with_article_key(with_module_settings(raw, modules)).withColumn("_price", parse_price("price"))
+    cleaned = with_key_parts(raw).withColumns(
+        {"_price": parse_price("price"), "_muni_code": pad_code("muni_code"), "_cpc": cut_at_dot("cpc")}
+    )
+    df = _join_key(with_module_settings(cleaned, modules))
     price = F.col("_price")
     characteristic_layout = F.col("layout") == "characteristic"
     part = lambda k: F.coalesce(utrim(F.split_part(F.col("unit_spec"), F.lit("|"), F.lit(k))), F.lit(""))
     return df.select(
         "row_id", "module", "period",
-        pad_code("muni_code").alias("muni_code"),
+        F.col("_muni_code").alias("muni_code"),
         "source", "informant",
-        cut_at_dot("cpc").alias("cpc"),
+        F.col("_cpc").alias("cpc"),
         "article", "brand",
-        clean_registry("registry").alias("registry"),
+        F.col("_key_registry").alias("registry"),
         "unit_spec", "characteristic",
-        F.when(characteristic_layout, utrim("characteristic")).otherwise(part(1)).alias("pack"),
+        F.when(characteristic_layout, F.col("_key_characteristic")).otherwise(part(1)).alias("pack"),
         F.when(characteristic_layout, F.lit("")).otherwise(part(2)).alias("unit"),
         F.when(characteristic_layout, F.lit("")).otherwise(part(3)).alias("qty"),
         "article_key",
