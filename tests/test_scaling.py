@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricestats import jobs
 from pricestats.operators import quality
 from pricestats.session import materialise
+from pricestats.sources.store import StageStore
 from pricestats.streaming import cells as streaming_cells
 
 SCHEMA = ("row_id long, module string, period date, muni_code string, source string, informant string, cpc string, article string, "
@@ -35,6 +36,39 @@ def test_kept_quotes_are_told_apart_without_carrying_their_texts(spark):
     assert exchanged and not any("article#" in line for line in exchanged)
 
 
+def test_duplicates_are_found_without_their_texts(spark):
+    repeated = quality.repeated_rows(made_up_quotes(spark))
+    assert sorted(map(tuple, repeated.collect())) == [(5, 0), (6, 4)]
+    sent = [line for line in repeated._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line or "Join" in line]
+    assert sent and not any("article#" in line for line in sent)
+
+
+def test_rows_of_a_stored_stage_are_not_dealt_out_again(spark, tmp_path):
+    store = StageStore(spark, str(tmp_path / "store"))
+    rows = spark.range(40).selectExpr("concat('m', id % 4) AS module", "date'2024-05-01' AS period", "id")
+    stored = store.write(rows, "first", "r1")
+    again = store.write(stored.filter("id > 3"), "second", "r1", clustered=True)
+    assert sorted(r.id for r in again.collect()) == list(range(4, 40))
+    assert len(again.inputFiles()) <= len(stored.inputFiles())
+
+
+def test_quotes_are_cleaned_once_for_all_steps_of_a_query(spark, smallest_dir):
+    for job in (jobs.deduplicate_quotes, jobs.four_period_review):
+        assert not any("price_quotes" in f for f in job(spark, smallest_dir).inputFiles())
+
+
+def test_cleaning_is_compiled(spark, smallest_dir):
+    """The JVM interprets methods of more than 8000 bytes."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean = jobs.clean_quotes(spark, smallest_dir)
+        code = spark._jvm.PythonSQLUtils.explainString(clean._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_a_small_stored_table_is_sent_to_the_large_one(spark):
     large = spark.range(50_000_000).withColumn("k", F.col("id") % 5)
     few = materialise(large.groupBy("k").agg(F.max("id").alias("top")))
