@@ -79,9 +79,11 @@ def unmatched_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deduplicate_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched quotes marked as first occurrence or duplicate."""
-    return _flow(spark, base_dir).duplicates_marked.select(
-        "row_id", "module", "period", "is_duplicate", "kept_row_id"
-    )
+    from pricestats.session import materialise
+
+    # The quotes are cleaned once: what tells duplicates apart is stored in place of their texts.
+    quotes = quality.with_digest(_flow(spark, base_dir).enriched).select("row_id", "module", "period", *quality.DIGEST)
+    return quality.mark_duplicates(materialise(quotes)).select("row_id", "module", "period", "is_duplicate", "kept_row_id")
 
 
 def quote_cv_annotation(spark: SparkSession, base_dir: str) -> DataFrame:
