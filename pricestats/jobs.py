@@ -641,9 +641,11 @@ def replaced_run_cleanup(spark: SparkSession, base_dir: str, store_dir: str | No
 def history_append(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored four-period histories of all report periods, run in date order."""
     from pricestats.plans import rolling
+    from pricestats.session import materialise
 
     store = _store(spark, "history", store_dir)
-    rolling.append_all(store, _flow(spark, base_dir).enriched)
+    # Every run reads the quotes, so they are cleaned once for all runs.
+    rolling.append_all(store, materialise(_flow(spark, base_dir).enriched.select(*rolling.QUOTE_COLUMNS)))
     return rolling.stored_history(spark, store)
 
 
