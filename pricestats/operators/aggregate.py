@@ -35,17 +35,18 @@ def cell_averages(kept: DataFrame, modules: DataFrame, geography: DataFrame | No
 
     One chain, no branch that re-reads the quotes:
 
-    1. quotes are aggregated per cell and CPC (partial aggregation, so a
-       market holding a large share of quotes is combined before the shuffle);
-    2. the modal CPC of each product is found with windows over those
+    1. quotes are brought together by (module, period, product), the only
+       exchange: most cells have few quotes, so aggregating them first would
+       move nearly as many rows, and twice;
+    2. they are aggregated per cell and CPC;
+    3. the modal CPC of each product is found with windows over those
        aggregated rows (at most markets x groups x codes per product and
        period), partitioned by product;
-    3. the rows are re-aggregated per cell.  The window's hash partitioning on
-       (module, period, product) already clusters every cell, so this step
-       needs no further exchange.
+    4. the rows are re-aggregated per cell.
     """
     names = GEO_COLUMNS if geography is None else []
-    fine = kept.groupBy(*CELL_KEY, *names, "cpc").agg(
+    quotes = kept.select(*CELL_KEY, *names, "cpc", "price").repartition("module", "period", "product")
+    fine = quotes.groupBy(*CELL_KEY, *names, "cpc").agg(
         F.count("*").alias("n"),
         F.sum("price").alias("s"),
         F.min("price").alias("lo"),

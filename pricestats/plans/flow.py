@@ -121,8 +121,14 @@ class SurveyFlow:
 
     @cached_property
     def with_previous(self) -> DataFrame:
-        """All cells with previous and pooled values (see compare.with_previous)."""
-        return compare.with_previous(self.cells, self.modules)
+        """All cells with previous and pooled values (see compare.with_previous).
+
+        The names of department and municipality are looked up afterwards, so
+        they are not dealt out with the cells.
+        """
+        cells = compare.with_previous(self.cells.drop(*aggregate.GEO_COLUMNS), self.modules)
+        named = cells.join(enrich.geography_lookup(self.municipalities), "muni_code", "left")
+        return named.select(*aggregate.CELL_COLUMNS, *[c for c in cells.columns if c not in aggregate.CELL_COLUMNS])
 
     @cached_property
     def compared(self) -> DataFrame:

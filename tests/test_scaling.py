@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from pricestats import jobs
-from pricestats.operators import quality
+from pricestats.operators import aggregate, quality
 from pricestats.session import materialise
 from pricestats.sources.store import StageStore
 from pricestats.streaming import cells as streaming_cells
@@ -43,6 +43,20 @@ def test_duplicates_are_found_without_their_texts(spark):
     assert sent and not any("article#" in line for line in sent)
 
 
+def exchanges(df):
+    """What rows are dealt out by, once for each exchange of the plan."""
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_quotes_are_dealt_out_once_for_cells_and_names_are_not(spark, smallest_dir):
+    flow = jobs._flow(spark, smallest_dir).storing("kept")
+    cells = aggregate.cell_averages(flow.kept, flow.modules, flow.municipalities.select("muni_code", *aggregate.GEO_COLUMNS))
+    assert len(exchanges(cells)) == 1
+    plan = spark._jvm.PythonSQLUtils.explainString(flow.with_previous._jdf.queryExecution(), "formatted")
+    sent = [columns for columns in re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]\n", plan) if "n_quotes#" in columns]
+    assert sent and not any("muni_name#" in columns for columns in sent)
+
+
 def test_rows_of_a_stored_stage_are_not_dealt_out_again(spark, tmp_path):
     store = StageStore(spark, str(tmp_path / "store"))
     rows = spark.range(40).selectExpr("concat('m', id % 4) AS module", "date'2024-05-01' AS period", "id")
