@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestats.operators import aggregate, clean as clean_ops, compare, quality, reports
-from pricestats.plans.flow import SurveyFlow
+from pricestats.plans.flow import KEPT_COLUMNS, SurveyFlow
 from pricestats.sources.tables import SurveyTables
 
 
@@ -352,22 +352,25 @@ def price_band_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quotes of thematic modules outside the previous national band."""
     from pricestats.operators import thematic
 
-    quotes, prev_range = _thematic_quotes(spark, base_dir)
+    # Without benchmarks, only what tells cells and repeated quotes apart is needed.
+    quotes, prev_range = _thematic_quotes(spark, base_dir, [*KEPT_COLUMNS, *quality.DUPLICATE_KEY])
     return thematic.price_band_flags(quotes, prev_range)
 
 
-def _thematic_quotes(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The enriched quotes of the thematic modules and their previous national range.
+def _thematic_quotes(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The enriched quotes of the thematic modules, or some of their columns, and their previous national range.
 
     Both are stored, so the raw quotes are cleaned once, and the range, one row
-    for each product and period, can be sent to the quotes.
+    for each product and period, can be sent to the quotes.  Quotes of other
+    modules are left out before they are cleaned.
     """
     from pricestats.operators import thematic
     from pricestats.plans.calendar import due_periods
     from pricestats.session import materialise
 
     f = _flow(spark, base_dir)
-    f = f.with_stage("enriched", materialise(thematic.thematic_quotes(f.enriched, f.modules)))
+    quotes = f.with_raw(thematic.thematic_quotes(f.raw, f.modules)).enriched
+    f = f.with_stage("enriched", materialise(quotes.select(*dict.fromkeys(columns or quotes.columns))))
     return f.enriched, materialise(thematic.previous_national_range(f.cells, f.modules, due_periods(f.modules, f.raw)))
 
 
@@ -556,7 +559,6 @@ def approx_market_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_quote_impact(spark: SparkSession, base_dir: str, cutoff_days: int = 45) -> DataFrame:
     """Cells that change when quotes loaded after the cut-off are included."""
     from pricestats.operators import monitoring
-    from pricestats.plans.flow import KEPT_COLUMNS
     from pricestats.session import materialise
 
     f = _flow(spark, base_dir)

@@ -57,6 +57,12 @@ def test_quotes_are_dealt_out_once_for_cells_and_names_are_not(spark, smallest_d
     assert sent and not any("muni_name#" in columns for columns in sent)
 
 
+def test_price_bands_store_only_the_columns_they_compare(spark, smallest_dir):
+    files = jobs.price_band_flags(spark, smallest_dir).inputFiles()
+    stored = {c for f in files for c in spark.read.parquet(f).columns}
+    assert "price" in stored and not {"pack", "article_key", "dept_name"} & stored
+
+
 def test_rows_of_a_stored_stage_are_not_dealt_out_again(spark, tmp_path):
     store = StageStore(spark, str(tmp_path / "store"))
     rows = spark.range(40).selectExpr("concat('m', id % 4) AS module", "date'2024-05-01' AS period", "id")
