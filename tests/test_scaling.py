@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from pricestats import jobs
-from pricestats.operators import aggregate, quality
+from pricestats.operators import aggregate, history, quality
 from pricestats.session import materialise
 from pricestats.sources.store import StageStore
 from pricestats.streaming import cells as streaming_cells
@@ -57,6 +57,12 @@ def test_quotes_are_dealt_out_once_for_cells_and_names_are_not(spark, smallest_d
     assert sent and not any("muni_name#" in columns for columns in sent)
 
 
+def test_quotes_of_an_outlet_are_not_dealt_out_for_every_report_period(spark, smallest_dir):
+    enriched = materialise(jobs._flow(spark, smallest_dir).enriched.select(*history.REVIEWED_COLUMNS))
+    review = history.four_period_review(enriched, history.latest_four_periods(enriched))
+    assert exchanges(review) and not any("report_period" in keys for keys in exchanges(review))
+
+
 def test_price_bands_store_only_the_columns_they_compare(spark, smallest_dir):
     files = jobs.price_band_flags(spark, smallest_dir).inputFiles()
     stored = {c for f in files for c in spark.read.parquet(f).columns}
