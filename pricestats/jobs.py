@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricestats.functions.numbers import pct_change
 from pricestats.operators import aggregate, clean as clean_ops, compare, quality, reports
 from pricestats.plans.flow import KEPT_COLUMNS, SurveyFlow
 from pricestats.sources.tables import SurveyTables
@@ -324,11 +325,21 @@ def last_known_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     from pricestats.operators import review
     from pricestats.session import materialise
 
-    t, f = SurveyTables(spark, base_dir), _flow(spark, base_dir).storing("clean")
-    f = f.with_stage("kept", materialise(f.kept_with("source", "article", "brand", "registry", "unit_spec")), clean=f.clean)
+    t, f = SurveyTables(spark, base_dir), _flow(spark, base_dir)
+    # Modules without gap review look up no prices, so their quotes are left out before they are cleaned.
+    reviewed = f.modules.filter("gap_review").select("module")
+    f = f.with_raw(f.raw.join(reviewed, "module", "left_semi"))
+    monthly = review.last_price_per_month(t.price_history.join(reviewed, "module", "left_semi"))
+    # Stored first: with the next step, the cleaning would be more code than the JVM compiles.
+    quotes = materialise(f.matched.select(*dict.fromkeys([*KEPT_COLUMNS, *quality.DUPLICATE_KEY, "unmatched_reason"])))
+    # Repetitions of a quote are of its series, so both steps share one exchange.
+    quotes = quality.with_digest(quotes)
+    known = review.last_known_prices(quotes, quotes, monthly, [*KEPT_COLUMNS, *quality.DIGEST, "unmatched_reason"])
+    f = f.with_stage("kept", materialise(quality.kept_quotes(known.filter("unmatched_reason IS NULL"), [*KEPT_COLUMNS, "series_id", *review.REFERENCE])))
     unpriced = materialise(compare.market_products(f.with_previous).filter("prev_sum IS NULL").select(*quality.QUOTE_CELL))
-    wanted = f.kept.join(f.modules.filter("gap_review").select("module"), "module", "left_semi").join(unpriced, quality.QUOTE_CELL, "left_semi")
-    return review.last_known_prices(wanted, f.clean, review.last_price_per_month(t.price_history))
+    return f.kept.join(unpriced, quality.QUOTE_CELL, "left_semi").select(
+        "row_id", "module", "period", "series_id", "price", *review.REFERENCE, pct_change("price", "ref_price").alias("change_pct")
+    )
 
 
 # -- thematic review ------------------------------------------------------------

@@ -84,11 +84,11 @@ def kept_quotes(enriched: DataFrame, columns: Sequence[str] | None = None, *more
     """
     wanted = enriched.columns if columns is None else list(dict.fromkeys(columns))
     carried = [c for c in wanted if c not in PER_ROW_COLUMNS]
-    digest = {} if columns is None else quote_digest()
+    digest = [] if columns is None else DIGEST
     aggs = [F.min("row_id").alias("row_id")]
     if "loaded_at" in wanted:
         aggs.append(F.min_by("loaded_at", "row_id").alias("loaded_at"))
-    kept = enriched.withColumns(digest) if digest else enriched
+    kept = with_digest(enriched) if digest else enriched
     kept = kept.groupBy(*digest, *carried).agg(*aggs, *more)
     return kept.select(*wanted, *kept.columns[len(digest) + len(carried) + len(aggs) :])
 

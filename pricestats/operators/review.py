@@ -3,6 +3,8 @@ price history of the same series."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,23 +160,35 @@ def gap_review_lines(wide: DataFrame) -> DataFrame:
     return heads.union(rows)
 
 
-def last_known_prices(quotes: DataFrame, clean: DataFrame, monthly: DataFrame) -> DataFrame:
+#: What is told of the last earlier price.
+REFERENCE = ["ref_month", "ref_price", "ref_source"]
+
+
+def last_known_prices(quotes: DataFrame, clean: DataFrame, monthly: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each of ``quotes`` with the last earlier price of its series, from the clean quotes or the history.
 
-    All prices of a series and date are reduced to one, quotes before the history
-    and the largest row id first.  The window then looks one date back, over one row
-    for each date; every period of ``quotes`` is among them, as they are clean quotes.
+    Quotes win over the history of the same date, and the largest row id wins among
+    them.  All prices are dealt out by series once; a window then keeps the latest of
+    the earlier dates.  Pass the same table as ``quotes`` and ``clean`` to look up all
+    clean quotes: they are then dealt out only once as well.  ``carried`` names further
+    columns of the quotes to keep.
     """
-    series = ["module", "series_id"]
-    known = clean.select(
-        "module", _series_of(clean).alias("series_id"), F.col("period").alias("date"), F.col("row_id"),
-        F.col("price").cast("double").alias("price"), F.lit("quotes").alias("kind"),
-    ).union(monthly.select(*series, "price_month", F.lit(None).cast("bigint"), F.col("price").cast("double"), F.lit("history")))
-    rank = F.struct((F.col("kind") == "quotes").alias("quoted"), "row_id")
-    known = known.groupBy(*series, "date").agg(F.max_by(F.struct("date", "price", "kind"), rank).alias("last"))
-    earlier = known.select(*series, F.col("date").alias("period"), F.lag("last").over(Window.partitionBy(*series).orderBy("date")).alias("ref"))
-    found = quotes.withColumn("series_id", _series_of(quotes)).join(earlier, [*series, "period"], "left")
+    series, own = ["module", "series_id"], ["row_id", "module", "period", "price"]
+    priced = lambda df, asks: df.withColumns({"series_id": _series_of(df), "_quoted": F.lit(True), "_asks": F.lit(asks)})
+    told = [*own, "series_id", "_quoted"]
+    rows = priced(quotes, True).select(*told, "_asks", *[c for c in carried if c not in own], F.lit(quotes is clean).alias("_known"))
+    others = monthly.select(
+        F.lit(None).cast("bigint").alias("row_id"), "module", F.col("price_month").alias("period"), F.col("price").cast("double").alias("_price"),
+        "series_id", F.lit(False).alias("_quoted"), F.lit(False).alias("_asks"), F.lit(True).alias("_known"),
+    )
+    rows = rows.withColumn("_price", F.col("price").cast("double"))
+    if quotes is not clean:
+        others = others.unionByName(priced(clean, False).withColumns({"_price": F.col("price").cast("double"), "_known": F.lit(True)}).select(*others.columns))
+    earlier = Window.partitionBy(*series).orderBy(F.unix_date("period")).rangeBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("_known"), F.struct("period", "_quoted", "row_id", "_price"))).over(earlier)
+    found = rows.unionByName(others, allowMissingColumns=True).withColumn("_last", last).filter("_asks")
     return found.select(
-        "row_id", "module", "period", "series_id", "price", F.col("ref.date").alias("ref_month"), F.col("ref.price").alias("ref_price"),
-        F.col("ref.kind").alias("ref_source"), pct_change("price", "ref.price").alias("change_pct"),
+        "row_id", "module", "period", "series_id", "price", F.col("_last.period").alias("ref_month"), F.col("_last._price").alias("ref_price"),
+        F.when(F.col("_last._quoted"), "quotes").when(~F.col("_last._quoted"), "history").alias("ref_source"),
+        pct_change("price", "_last._price").alias("change_pct"), *[c for c in carried if c not in own],
     )

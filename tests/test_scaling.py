@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from pricestats import jobs
-from pricestats.operators import aggregate, history, quality
+from pricestats.operators import aggregate, history, quality, review
 from pricestats.session import materialise
 from pricestats.sources.store import StageStore
 from pricestats.streaming import cells as streaming_cells
@@ -101,6 +101,13 @@ def test_a_small_stored_table_is_sent_to_the_large_one(spark):
     assert "BroadcastHashJoin" in large.join(few, "k")._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_last_known_prices_deal_out_quotes_once(spark):
+    quotes = made_up_quotes(spark)
+    monthly = spark.createDataFrame([], "module string, series_id string, price_month date, price double")
+    found = review.last_known_prices(quotes, quotes, monthly, [*quality.DUPLICATE_KEY, "row_id"])
+    assert len(exchanges(quality.kept_quotes(found, ["row_id", "module", "series_id", "ref_price"]))) == 1
+
+
 def test_more_files_make_no_more_batches(spark, smallest_dir, tmp_path):
     base = tmp_path / "tables"
     base.mkdir()
