@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from pricestats import jobs
 from pricestats.operators import aggregate, history, quality, review
 from pricestats.session import materialise
 from pricestats.sources.store import StageStore
-from pricestats.streaming import cells as streaming_cells
+from pricestats.streaming import cells as streaming_cells, landing
 
 SCHEMA = ("row_id long, module string, period date, muni_code string, source string, informant string, cpc string, article string, "
           "brand string, registry string, unit_spec string, characteristic string, price decimal(18,4), loaded_at timestamp")
@@ -108,6 +109,17 @@ def test_last_known_prices_deal_out_quotes_once(spark):
     assert len(exchanges(quality.kept_quotes(found, ["row_id", "module", "series_id", "ref_price"]))) == 1
 
 
+def test_arrivals_are_written_in_one_pass_and_read_in_order(spark, tmp_path):
+    raw = spark.range(400).select(F.col("id").alias("row_id"), F.timestamp_seconds(F.col("id") * 37 % 400).alias("loaded_at")).repartition(3)
+    folders = landing.stage_arrivals(raw, str(tmp_path / "landing"), 4)
+    files = sorted((f for d in folders for f in Path(d.removeprefix("file:")).glob("*.parquet")), key=lambda f: f.stat().st_mtime)
+    assert len({re.match(r"part-\d+-([0-9a-f-]{36})", f.name)[1] for f in files}) == 1
+    assert [f.parent.name for f in files] == sorted(f.parent.name for f in files) and len(folders) == 4
+    spans = [spark.read.parquet(d).agg(F.min("loaded_at"), F.max("loaded_at"), F.count("*")).first() for d in folders]
+    assert sum(n for _, _, n in spans) == 400 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert len(landing.stage_arrivals(raw.limit(0), str(tmp_path / "none"), 4)) == 1
+
+
 def test_more_files_make_no_more_batches(spark, smallest_dir, tmp_path):
     base = tmp_path / "tables"
     base.mkdir()
